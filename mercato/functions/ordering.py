@@ -185,3 +185,14 @@ def exact_percentiles(
         lo_v, hi_v = F.col(f"_{name}_lo").cast("double"), F.col(f"_{name}_hi").cast("double")
         out.append((lo_v + F.col(f"_{name}_f") * (hi_v - lo_v)).alias(name))
     return res.select(*out)
+
+
+def top_k(df: DataFrame, k: int, order_cols: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """The first ``k`` rows in ``order_cols`` order, numbered from 1.
+
+    ``orderBy().limit()`` plans as a distributed top-k (each task keeps k
+    rows), so only k rows per task ever move; the numbering window then sees
+    at most k rows.
+    """
+    top = df.orderBy(*order_cols).limit(k)
+    return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order_cols)))

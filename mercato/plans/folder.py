@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import facts, orders, retention
+from mercato.operators import delivery, facts, orders, retention, revenue
 from mercato.sources.tables import Tables, load_tables
 
 
@@ -118,3 +118,89 @@ def repurchase_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return retention.order_count_distribution(tables(spark, folder))
+
+
+# Delivery performance.
+def delivery_kpis_exact(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.delivery_kpis_exact(tables(spark, folder))
+
+
+def delivery_kpis_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.delivery_kpis_calendar(tables(spark, folder))
+
+
+def delivery_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.delivery_by_state(tables(spark, folder))
+
+
+def late_severity_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.late_severity_by_state(tables(spark, folder))
+
+
+def late_rate_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.late_rate_monthly(tables(spark, folder))
+
+
+def review_by_delay_band(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.review_by_delay_band(tables(spark, folder))
+
+
+def delay_group_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.delay_group_impact(tables(spark, folder))
+
+
+def review_by_late_severity(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.review_by_late_severity(tables(spark, folder))
+
+
+def late_rate_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.late_rate_by_dimension(tables(spark, folder))
+
+
+def delay_top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.delay_top_categories(tables(spark, folder))
+
+
+# Revenue.
+def revenue_kpis_items(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.revenue_kpis_items(tables(spark, folder))
+
+
+def revenue_kpis_payments(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.revenue_kpis_payments(tables(spark, folder))
+
+
+def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.payment_mix(tables(spark, folder))
+
+
+def monthly_sales_items(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.monthly_sales_items(tables(spark, folder))
+
+
+def monthly_revenue_payments(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.monthly_revenue_payments(tables(spark, folder))
+
+
+def revenue_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.revenue_share_by_state(tables(spark, folder))
+
+
+def revenue_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.revenue_by_dimension(tables(spark, folder))
+
+
+def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.revenue_concentration(tables(spark, folder))
+
+
+def item_revenue_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.item_revenue_ranking(tables(spark, folder))
+
+
+def category_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.category_revenue_share(tables(spark, folder))
+
+
+def top_categories_gross(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.top_categories_gross(tables(spark, folder))
