@@ -113,29 +113,35 @@ def global_rank(
 def previous_values(
     df: DataFrame,
     group_cols: Sequence[str],
-    order_cols: Sequence[str],
+    order_cols: Sequence[Column | str],
     carry: dict[str, Column],
     bucket_key: Column,
+    last_key: Column | None = None,
+    last_is_min: bool = False,
 ) -> DataFrame:
     """Add one column per entry of ``carry``: its value on the previous row of the group.
 
     The previous row is the one just before in ascending ``order_cols``
     (unique within a group); the first row of a group gets NULL. For the next
     row, pass negated keys. Only the last row of each (group, bucket) crosses
-    into the next bucket.
+    into the next bucket. ``last_key`` (default: the struct of the order
+    columns) picks the last row of a bucket by its maximum, or by its minimum
+    when ``last_is_min``; use it when ``order_cols`` hold descending orders.
     """
     names = list(carry)
     base = df
     for n, c in carry.items():
         base = base.withColumn(f"_v_{n}", c)
     base = with_buckets(base, bucket_key)
-    w = Window.partitionBy(*group_cols, "_bk").orderBy(*order_cols)
+    w = Window.partitionBy(*group_cols, "_bk").orderBy(*[col(o) for o in order_cols])
     local = base.withColumn("_rn", F.row_number().over(w))
     for n in names:
         local = local.withColumn(f"_lag_{n}", F.lag(f"_v_{n}").over(w))
     # The last row of each (group, bucket), found by an aggregate over the sort key.
+    key = last_key if last_key is not None else F.struct(*[col(o) for o in order_cols])
+    pick = F.min_by if last_is_min else F.max_by
     lasts = base.groupBy(*group_cols, "_bk").agg(
-        F.max_by(F.struct(*[F.col(f"_v_{n}").alias(n) for n in names]), F.struct(*order_cols)).alias("_last")
+        pick(F.struct(*[F.col(f"_v_{n}").alias(n) for n in names]), key).alias("_last")
     )
     across = Window.partitionBy(*group_cols).orderBy("_bk")
     prevs = lasts.select(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import delivery, facts, orders, retention, revenue
+from mercato.operators import delivery, facts, features, geo, labels, orders, retention, revenue
 from mercato.sources.tables import Tables, load_tables
 
 
@@ -204,3 +204,94 @@ def category_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_categories_gross(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.top_categories_gross(tables(spark, folder))
+
+
+# Geography.
+def geo_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    return geo.geo_centroids(tables(spark, folder))
+
+
+def customer_geocode(spark: SparkSession, folder: str) -> DataFrame:
+    return geo.customer_geocode(tables(spark, folder))
+
+
+def order_seller_distance(spark: SparkSession, folder: str) -> DataFrame:
+    return geo.order_seller_distance(tables(spark, folder))
+
+
+def customer_seller_distance(spark: SparkSession, folder: str) -> DataFrame:
+    return geo.customer_seller_distance(tables(spark, folder))
+
+
+def customer_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return geo.customer_profile(tables(spark, folder))
+
+
+# Churn labels and splits.
+def churn_labels_any(spark: SparkSession, folder: str) -> DataFrame:
+    return labels.churn_labels_any(tables(spark, folder))
+
+
+def churn_labels_delivered(spark: SparkSession, folder: str) -> DataFrame:
+    return labels.churn_labels_delivered(tables(spark, folder))
+
+
+def cohort_split(spark: SparkSession, folder: str) -> DataFrame:
+    return labels.cohort_split(tables(spark, folder)).drop("last_order")
+
+
+def split_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return labels.split_audit(tables(spark, folder))
+
+
+def audit_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return labels.audit_labels(tables(spark, folder))
+
+
+def next_order_label(spark: SparkSession, folder: str) -> DataFrame:
+    return labels.next_order_label(tables(spark, folder))
+
+
+def temporal_ratio_split(spark: SparkSession, folder: str) -> DataFrame:
+    return labels.temporal_ratio_split(tables(spark, folder))
+
+
+# Churn features.
+def rfm_window(spark: SparkSession, folder: str) -> DataFrame:
+    return features.rfm_window(tables(spark, folder))
+
+
+def rfm_lifetime(spark: SparkSession, folder: str) -> DataFrame:
+    return features.rfm_lifetime(tables(spark, folder))
+
+
+def velocity_features(spark: SparkSession, folder: str) -> DataFrame:
+    return features.velocity_features(tables(spark, folder))
+
+
+def delivery_features(spark: SparkSession, folder: str) -> DataFrame:
+    return features.delivery_features(tables(spark, folder))
+
+
+def payment_value_features(spark: SparkSession, folder: str) -> DataFrame:
+    return features.payment_value_features(tables(spark, folder))
+
+
+def payment_count_features(spark: SparkSession, folder: str) -> DataFrame:
+    return features.payment_count_features(tables(spark, folder))
+
+
+def review_diversity_features(spark: SparkSession, folder: str) -> DataFrame:
+    return features.review_diversity_features(tables(spark, folder))
+
+
+def order_history_features(spark: SparkSession, folder: str) -> DataFrame:
+    return features.order_history_features(tables(spark, folder))
+
+
+def top_category_flags(spark: SparkSession, folder: str) -> DataFrame:
+    return features.top_category_flags(tables(spark, folder))
+
+
+def order_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return features.order_feature_matrix(tables(spark, folder))
