@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import delivery, facts, features, geo, labels, orders, retention, revenue
+from mercato.operators import delivery, evaluation, facts, features, geo, labels, orders, quality, retention, revenue, stats
+from mercato.session import output_dir
 from mercato.sources.tables import Tables, load_tables
 
 
@@ -295,3 +296,109 @@ def top_category_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return features.order_feature_matrix(tables(spark, folder))
+
+
+# Revenue concentration.
+def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.revenue_concentration(tables(spark, folder))
+
+
+# Data quality and audits.
+def dq_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.dq_timestamps(tables(spark, folder))
+
+
+def dq_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.dq_amounts(tables(spark, folder))
+
+
+def dq_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.dq_customer_keys(tables(spark, folder))
+
+
+def dq_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The check report, written with its counts by status below the shared output folder."""
+    report = quality.dq_report(tables(spark, folder))
+    path = output_dir(spark, "dq_report")
+    quality.write_dq_report(report, path)
+    return spark.read.parquet(f"{path}/checks")
+
+
+def audit_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.audit_customers(tables(spark, folder))
+
+
+def audit_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.audit_revenue(tables(spark, folder))
+
+
+def audit_late_flags(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.audit_late_flags(tables(spark, folder))
+
+
+def schema_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.schema_profile(tables(spark, folder))
+
+
+def dataset_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.dataset_catalog(tables(spark, folder))
+
+
+# Statistical tests.
+def two_proportion_ztest(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.two_proportion_ztest(tables(spark, folder))
+
+
+def cohort_extremes_test(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.cohort_extremes_test(tables(spark, folder))
+
+
+def mann_whitney(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.mann_whitney(tables(spark, folder))
+
+
+def cohens_d(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.cohens_d(tables(spark, folder))
+
+
+def delay_review_corr(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.delay_review_corr(tables(spark, folder))
+
+
+def partial_corr_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.partial_corr_numeric(tables(spark, folder))
+
+
+def partial_corr_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.partial_corr_matrix(tables(spark, folder))
+
+
+# Evaluation of the recency baseline score of the test cohort.
+def roc_curve_auc(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.roc_curve_auc(evaluation.recency_scores(tables(spark, folder)))
+
+
+def pr_curve_auc(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.pr_curve_auc(evaluation.recency_scores(tables(spark, folder)))
+
+
+def best_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.best_threshold(evaluation.recency_scores(tables(spark, folder)))
+
+
+def confusion_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.confusion_metrics(evaluation.recency_scores(tables(spark, folder)))
+
+
+def class_report(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.class_report(evaluation.recency_scores(tables(spark, folder)))
+
+
+def high_risk_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranked risk list, also exported as CSV below the shared output folder."""
+    risk = evaluation.high_risk_list(evaluation.recency_scores(tables(spark, folder)))
+    path = output_dir(spark, "high_risk_list")
+    risk.write.mode("overwrite").parquet(f"{path}/table")
+    evaluation.export_high_risk_list(spark.read.parquet(f"{path}/table"), f"{path}/csv")
+    return spark.read.parquet(f"{path}/table")
+
