@@ -9,7 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import delivery, evaluation, facts, features, geo, labels, orders, quality, retention, revenue, stats
+from mercato.operators import (
+    delivery,
+    evaluation,
+    explain,
+    facts,
+    features,
+    geo,
+    labels,
+    matrices,
+    models,
+    orders,
+    quality,
+    retention,
+    revenue,
+    stats,
+)
 from mercato.session import output_dir
 from mercato.sources.tables import Tables, load_tables
 
@@ -402,3 +417,77 @@ def high_risk_list(spark: SparkSession, folder: str) -> DataFrame:
     evaluation.export_high_risk_list(spark.read.parquet(f"{path}/table"), f"{path}/csv")
     return spark.read.parquet(f"{path}/table")
 
+
+# Feature matrices.
+def correlation_prune(spark: SparkSession, folder: str) -> DataFrame:
+    return matrices.correlation_prune(tables(spark, folder))
+
+
+def window_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return matrices.window_feature_matrix(tables(spark, folder)).frame
+
+
+def lifetime_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return matrices.lifetime_feature_matrix(tables(spark, folder)).frame
+
+
+# Churn models.
+def class_weights(spark: SparkSession, folder: str) -> DataFrame:
+    return models.class_weights(tables(spark, folder))
+
+
+def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
+    return models.standard_scale(tables(spark, folder))
+
+
+def logistic_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Test-cohort churn probabilities; the fitted pipeline (scaler included) is saved."""
+    model, _, test = models.logistic_fit(tables(spark, folder))
+    path = output_dir(spark, "logistic_churn")
+    model.write().overwrite().save(f"{path}/model")
+    scored = models.churn_probability(model, test)
+    return scored.select("customer_unique_id", "score", (scored["score"] >= 0.5).cast("int").alias("prediction"))
+
+
+def boosted_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Test-cohort churn probabilities of the boosted model; the fitted pipeline is saved."""
+    fit = models.boosted_fit(tables(spark, folder))
+    path = output_dir(spark, "boosted_churn")
+    fit.model.write().overwrite().save(f"{path}/model")
+    scored = models.churn_probability(fit.model, fit.test.frame)
+    return scored.select("customer_unique_id", "score", (scored["score"] >= 0.5).cast("int").alias("prediction"))
+
+
+def model_store(spark: SparkSession, folder: str) -> DataFrame:
+    return models.model_store(tables(spark, folder), f"{output_dir(spark, 'model_store')}/model")
+
+
+def expanding_cv(spark: SparkSession, folder: str) -> DataFrame:
+    return models.expanding_cv(tables(spark, folder))
+
+
+def random_search(spark: SparkSession, folder: str) -> DataFrame:
+    return models.random_search(tables(spark, folder))
+
+
+def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    return models.model_leaderboard(tables(spark, folder))
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    return models.feature_importance(tables(spark, folder))
+
+
+def shap_linear(spark: SparkSession, folder: str) -> DataFrame:
+    return explain.shap_linear(tables(spark, folder))
+
+
+def shap_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Tree SHAP values of every test person; the mean absolute value per feature is written."""
+    path = output_dir(spark, "shap_tree")
+    res = explain.shap_tree(tables(spark, folder), f"{path}/model")
+    res.values.write.mode("overwrite").parquet(f"{path}/values")
+    values = spark.read.parquet(f"{path}/values")
+    explain.mean_abs_shap(values).write.mode("overwrite").parquet(f"{path}/mean_abs")
+    return values
+
