@@ -63,11 +63,17 @@ def churn_labels_delivered(
     )
 
 
-def cohort_split(t: Tables, train_cutoff: str = TRAIN_CUTOFF, test_cutoff: str = TEST_CUTOFF) -> DataFrame:
+def cohort_split(
+    t: Tables,
+    train_cutoff: str = TRAIN_CUTOFF,
+    test_cutoff: str = TEST_CUTOFF,
+    obs_days: int = OBSERVATION_DAYS,
+    horizon_days: int = HORIZON_DAYS,
+) -> DataFrame:
     """Delivered-order churn labels at the train and the test cutoff, stacked with a split column."""
     parts = []
     for split, cutoff in (("train", train_cutoff), ("test", test_cutoff)):
-        lab = churn_labels_delivered(t, cutoff)
+        lab = churn_labels_delivered(t, cutoff, obs_days, horizon_days)
         parts.append(lab.select(F.lit(split).alias("split"), "customer_unique_id", "last_order", "days_since_last", "churn"))
     return parts[0].unionByName(parts[1])
 
