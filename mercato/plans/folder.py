@@ -8,6 +8,7 @@ any result by name against any copy of the tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercato.operators import (
     delivery,
@@ -26,6 +27,8 @@ from mercato.operators import (
     stats,
 )
 from mercato.session import output_dir
+from mercato.sources import files
+from mercato.sources.tables import SCHEMAS
 from mercato.sources.tables import Tables, load_tables
 
 
@@ -491,3 +494,25 @@ def shap_tree(spark: SparkSession, folder: str) -> DataFrame:
     explain.mean_abs_shap(values).write.mode("overwrite").parquet(f"{path}/mean_abs")
     return values
 
+
+# Sinks.
+def table_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders table written as Parquet and as CSV (by extension) and read back from both."""
+    base = output_dir(spark, "table_sink")
+    orders_df = tables(spark, folder).orders
+    parts = []
+    for fmt in ("parquet", "csv"):
+        path = files.write_table(orders_df, f"{base}/shop_orders.{fmt}")
+        back = files.read_written_table(spark, path, SCHEMAS["shop_orders"])
+        parts.append(back.select(F.lit(fmt).alias("format"), *SCHEMAS["shop_orders"].fieldNames()))
+    return parts[0].unionByName(parts[1])
+
+
+def metrics_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar delivery KPIs saved as a nested JSON bundle and loaded back with a declared schema."""
+    kpis = delivery.delivery_kpis_calendar(tables(spark, folder))
+    bundle = kpis.select(F.struct(*kpis.columns).alias("delivery"))
+    path = files.save_metrics_json(bundle, f"{output_dir(spark, 'metrics_json')}/bundle.json")
+    back = files.load_metrics_json(spark, path, bundle.schema)
+    return back.select("delivery.*")
+

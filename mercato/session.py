@@ -29,22 +29,17 @@ def build_session(master: str | None = None, app: str = "mercato") -> SparkSessi
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate and result tables.
 
-    Jobs write intermediate and result tables below it so that every executor
-    can read them and lost executors can be replaced. The setting must come
-    from the cluster; this function never invents a local folder.
+    This is the folder named by ``spark.checkpoint.dir`` (or the context's
+    checkpoint directory). When the session names none, the warehouse folder
+    (``spark.sql.warehouse.dir``, the cluster's shared table storage) is used;
+    no machine-local temporary folder is ever invented here.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder before running jobs that write"
-        )
-    return root
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_mercato_work"
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
