@@ -189,8 +189,8 @@ def read_trees(spark: SparkSession, gbt_model, path: str) -> tuple[list, list[fl
     return rows, list(gbt_model.treeWeights), gbt_model.getMaxDepth()
 
 
-def shap_values(scored_rows: DataFrame, features: tuple[str, ...], trees: list[PackedTree]) -> DataFrame:
-    """Long (person, feature, shap) table from ``mapInPandas`` over rows carrying the feature columns."""
+def shap_values(scored_rows: DataFrame, features: tuple[str, ...], trees: list[PackedTree], key: str = PERSON) -> DataFrame:
+    """Long (key, feature, shap) table from ``mapInPandas`` over rows carrying the feature columns."""
     names = list(features)
 
     def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -200,12 +200,12 @@ def shap_values(scored_rows: DataFrame, features: tuple[str, ...], trees: list[P
             x = pdf[names].to_numpy(dtype=np.float64)
             phi = tree_shap_batch(x, trees, len(names))
             yield pd.DataFrame({
-                PERSON: np.repeat(pdf[PERSON].to_numpy(), len(names)),
+                key: np.repeat(pdf[key].to_numpy(), len(names)),
                 "feature": np.tile(np.array(names, dtype=object), len(pdf)),
                 "shap": phi.reshape(-1),
             })
 
-    return scored_rows.select(PERSON, *names).mapInPandas(explain, f"{PERSON} string, feature string, shap double")
+    return scored_rows.select(key, *names).mapInPandas(explain, f"{key} string, feature string, shap double")
 
 
 @dataclass

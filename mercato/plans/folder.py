@@ -26,6 +26,7 @@ from mercato.operators import (
     revenue,
     stats,
 )
+from mercato.plans import jobs
 from mercato.session import output_dir
 from mercato.sources import files
 from mercato.sources.tables import SCHEMAS
@@ -516,3 +517,32 @@ def metrics_json(spark: SparkSession, folder: str) -> DataFrame:
     back = files.load_metrics_json(spark, path, bundle.schema)
     return back.select("delivery.*")
 
+
+# End-to-end jobs, writing below a fresh output folder.
+def churn_lifetime_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.churn_lifetime_job(spark, folder, output_dir(spark, "churn_lifetime_job"))
+
+
+def churn_rfm_baseline_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.churn_rfm_baseline_job(spark, folder, output_dir(spark, "churn_rfm_baseline_job"))
+
+
+def churn_order_grain_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.churn_order_grain_job(spark, folder, output_dir(spark, "churn_order_grain_job"))
+
+
+def churn_window_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.churn_window_job(spark, folder, output_dir(spark, "churn_window_job"))
+
+
+def insight_dimensional_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.insight_dimensional_job(spark, folder, output_dir(spark, "insight_dimensional_job"))
+
+
+def insight_fact_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.insight_fact_job(spark, folder, output_dir(spark, "insight_fact_job"))
+
+
+def insight_direct_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.insight_direct_job(spark, folder, output_dir(spark, "insight_direct_job"))
+
