@@ -22,6 +22,8 @@ from mercato.functions.columns import col
 
 MAX_BUCKETS = 256
 SAMPLE_CAP = 1_000_000
+# Below this many rows in total, no group can outgrow one task, so plain windows are used.
+SINGLE_TASK_ROWS = 2_000_000
 
 
 def _bucket_count(df: DataFrame) -> int:
@@ -29,24 +31,21 @@ def _bucket_count(df: DataFrame) -> int:
     return max(1, min(parts, MAX_BUCKETS))
 
 
-def with_buckets(df: DataFrame, key: Column, out: str = "_bk", buckets: int | None = None) -> DataFrame:
+def with_buckets(df: DataFrame, key: Column, n_rows: int, out: str = "_bk", buckets: int | None = None) -> DataFrame:
     """Add ``out``: the number of bucket bounds strictly below ``key`` (numeric; NULL keys get 0).
 
     The bounds are exact quantiles of the rows whose key hash falls in a
-    stride chosen so that at most about ``SAMPLE_CAP`` keys are sampled.
+    stride chosen from ``n_rows`` so that about ``SAMPLE_CAP`` keys are
+    sampled: a deterministic, bounded sample.
     """
     b = buckets or _bucket_count(df)
     keyed = df.withColumn("_key", key.cast("double"))
     if b == 1:
         return keyed.withColumn(out, F.lit(0)).drop("_key")
-    n = keyed.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-    stride = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(SAMPLE_CAP)))
-    sample = (
-        keyed.select("_key").where(F.col("_key").isNotNull())
-        .withColumn("_one", F.lit(1))
-        .join(n, on="_one", how="inner")
-        .where(F.pmod(F.xxhash64("_key"), stride) == 0)
-    )
+    stride = max(1, -(-n_rows // SAMPLE_CAP))
+    sample = keyed.select("_key").where(F.col("_key").isNotNull())
+    if stride > 1:
+        sample = sample.where(F.pmod(F.xxhash64("_key"), F.lit(stride)) == 0)
     probs = [i / b for i in range(1, b)]
     bounds = sample.agg(F.percentile(F.col("_key"), probs).alias("_bounds")).withColumn("_one", F.lit(1))
     k = F.col("_key")
@@ -61,6 +60,12 @@ def with_buckets(df: DataFrame, key: Column, out: str = "_bk", buckets: int | No
     )
 
 
+def fits_one_task(df: DataFrame) -> tuple[bool, int]:
+    """Count the rows; (True, n) when n is small enough for any group to be ordered in one task."""
+    n = df.count()
+    return n <= SINGLE_TASK_ROWS, n
+
+
 def prefix_sums(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -79,7 +84,13 @@ def prefix_sums(
     base = df
     for n, c in sums.items():
         base = base.withColumn(f"_w_{n}", c)
-    base = with_buckets(base, bucket_key)
+    small, n_rows = fits_one_task(df)
+    if small:
+        w = Window.partitionBy(*group_cols).orderBy(*orders).rowsBetween(Window.unboundedPreceding, -1)
+        for n in names:
+            base = base.withColumn(n, F.coalesce(F.sum(f"_w_{n}").over(w), F.lit(0)))
+        return base.drop(*[f"_w_{n}" for n in names])
+    base = with_buckets(base, bucket_key, n_rows)
     local_w = Window.partitionBy(*group_cols, "_bk").orderBy(*orders).rowsBetween(Window.unboundedPreceding, -1)
     local = base
     for n in names:
@@ -132,7 +143,13 @@ def previous_values(
     base = df
     for n, c in carry.items():
         base = base.withColumn(f"_v_{n}", c)
-    base = with_buckets(base, bucket_key)
+    small, n_rows = fits_one_task(df)
+    if small:
+        w = Window.partitionBy(*group_cols).orderBy(*[col(o) for o in order_cols])
+        for n in names:
+            base = base.withColumn(n, F.lag(f"_v_{n}").over(w))
+        return base.drop(*[f"_v_{n}" for n in names])
+    base = with_buckets(base, bucket_key, n_rows)
     w = Window.partitionBy(*group_cols, "_bk").orderBy(*[col(o) for o in order_cols])
     local = base.withColumn("_rn", F.row_number().over(w))
     for n in names:

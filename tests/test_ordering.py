@@ -3,11 +3,21 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from mercato.functions import ordering
 from mercato.functions.ordering import exact_percentiles, global_rank, prefix_sums, previous_values
 
 
+@pytest.fixture(autouse=True, params=["plain windows", "buckets"])
+def path(request, monkeypatch):
+    """Run every test through both the single-task path and the bucketed path."""
+    if request.param == "buckets":
+        monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", 0)
+    return request.param
+
+
 def make(spark, n=3000, seed=7):
     rng = random.Random(seed)
     rows = []
