@@ -255,3 +255,30 @@ def delay_top_categories(t: Tables, top_n: int = TOP_N) -> DataFrame:
     # At most top_n rows are renumbered.
     w = Window.orderBy(F.desc("late_rate"), F.asc("category"))
     return top.withColumn("rank", F.row_number().over(w))
+
+
+def seller_scorecard(t: Tables) -> DataFrame:
+    """Per seller over delivered orders: orders, lines, item revenue, freight, calendar late rate,
+    mean delivery days and mean review score of its orders.
+
+    Lines are first reduced to one row per (order, seller) with map-side
+    combining, so a seller holding a large share of all lines never gathers
+    its lines in one task before the final per-seller aggregate.
+    """
+    d = calendar_delivery_columns(exact_delivery_columns(delivered_orders(t))).select(
+        "order_id", F.col("is_late").alias("late"), "actual_days"
+    )
+    per_order = t.items.groupBy("order_id", "seller_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("price").alias("price"), F.sum("freight_value").alias("freight")
+    )
+    scores = order_review_summary(t).select("order_id", "mean_score")
+    j = per_order.join(d, "order_id", "inner").join(scores, "order_id", "left")
+    return j.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("lines").alias("lines"),
+        F.sum("price").cast("double").alias("revenue"),
+        F.sum("freight").cast("double").alias("freight"),
+        F.avg(F.col("late").cast("double")).alias("late_rate"),
+        F.avg("actual_days").alias("mean_delivery_days"),
+        F.avg("mean_score").alias("mean_review"),
+    )

@@ -32,6 +32,9 @@ from mercato.sources.tables import Tables
 
 RFM_FEATURES = ("recency_days", "frequency", "monetary")
 POSITIVE_WEIGHT = 1.25
+# Training rows per partition: iterative fits pay a scheduling cost per task and iteration,
+# so small training tables are packed into few partitions while large ones keep their spread.
+ROWS_PER_TRAIN_PARTITION = 250_000
 CV_FOLDS = 3
 SEED = 42
 
@@ -74,7 +77,13 @@ def with_weights(df: DataFrame, label: str = "churn", balanced: bool = True, pos
     for k, v in w.items():
         expr = F.when(F.col(label) == k, F.lit(v)).otherwise(expr)
     total = sum(w[k] * counts[k] for k in counts)
-    return df.withColumn("weight", expr), total
+    return _sized(df.withColumn("weight", expr), n), total
+
+
+def _sized(df: DataFrame, n_rows: int) -> DataFrame:
+    """Coalesce a training table to about ``ROWS_PER_TRAIN_PARTITION`` rows per partition (never more partitions)."""
+    target = max(1, -(-n_rows // ROWS_PER_TRAIN_PARTITION))
+    return df.coalesce(target) if target < df.rdd.getNumPartitions() else df
 
 
 # ---------------------------------------------------------------- scaling and logistic regression

@@ -181,6 +181,10 @@ def delay_top_categories(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.delay_top_categories(tables(spark, folder))
 
 
+def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.seller_scorecard(tables(spark, folder))
+
+
 # Revenue.
 def revenue_kpis_items(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.revenue_kpis_items(tables(spark, folder))
