@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -86,29 +84,44 @@ SCHEMAS: dict[str, T.StructType] = {
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
 
-@dataclass(frozen=True)
 class Tables:
-    """Lazy DataFrames of the marketplace tables."""
-
-    orders: DataFrame
-    buyers: DataFrame
-    items: DataFrame
-    payments: DataFrame
-    reviews: DataFrame
-    products: DataFrame
-    sellers: DataFrame
-    zips: DataFrame
-    categories: DataFrame
+    """The marketplace tables as lazy DataFrames.
+
+    A table is read (its Parquet footers resolved) only when an operator
+    first touches it, so a result that needs two tables never lists the
+    files of the other seven.
+    """
+
+    _ATTRS = ("orders", "buyers", "items", "payments", "reviews", "products", "sellers", "zips", "categories")
+
+    def __init__(self, *frames: DataFrame, loader=None, spark: SparkSession | None = None):
+        self._frames: dict[str, DataFrame] = dict(zip(self._ATTRS, frames)) if frames else {}
+        self._loader = loader
+        self._spark = spark
+
+    def _get(self, attr: str) -> DataFrame:
+        if attr not in self._frames:
+            self._frames[attr] = self._loader(TABLE_NAMES[self._ATTRS.index(attr)])
+        return self._frames[attr]
+
+    orders = property(lambda self: self._get("orders"))
+    buyers = property(lambda self: self._get("buyers"))
+    items = property(lambda self: self._get("items"))
+    payments = property(lambda self: self._get("payments"))
+    reviews = property(lambda self: self._get("reviews"))
+    products = property(lambda self: self._get("products"))
+    sellers = property(lambda self: self._get("sellers"))
+    zips = property(lambda self: self._get("zips"))
+    categories = property(lambda self: self._get("categories"))
 
     @property
     def spark(self) -> SparkSession:
-        return self.orders.sparkSession
+        if self._spark is not None:
+            return self._spark
+        return next(iter(self._frames.values())).sparkSession
 
     def by_name(self) -> dict[str, DataFrame]:
-        return dict(zip(TABLE_NAMES, (
-            self.orders, self.buyers, self.items, self.payments, self.reviews,
-            self.products, self.sellers, self.zips, self.categories,
-        )))
+        return {name: self._get(attr) for name, attr in zip(TABLE_NAMES, self._ATTRS)}
 
     @classmethod
     def from_frames(cls, frames: dict[str, DataFrame]) -> "Tables":
@@ -140,4 +153,4 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def load_tables(spark: SparkSession, folder: str) -> Tables:
     """Lazy readers over ``folder/<table>.parquet`` for all nine tables."""
-    return Tables.from_frames({n: read_table(spark, folder, n) for n in TABLE_NAMES})
+    return Tables(loader=lambda name: read_table(spark, folder, name), spark=spark)
