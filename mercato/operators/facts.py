@@ -17,7 +17,7 @@ from mercato.operators.orders import (
     exact_delivery_columns,
     with_buyer,
 )
-from mercato.sources.tables import Tables
+from mercato.sources.tables import Tables, reusable
 
 PAYMENT_TYPES = ("credit_card", "boleto", "voucher", "debit_card")
 
@@ -48,6 +48,7 @@ def payment_totals(t: Tables, clamp: bool) -> DataFrame:
     return t.payments.groupBy("order_id").agg(F.sum(v).alias("payment_total"))
 
 
+@reusable
 def order_fact(t: Tables) -> DataFrame:
     """One row per delivered order with buyer, state, exact delivery measures and payments."""
     orders = exact_delivery_columns(delivered_orders(t))
@@ -69,6 +70,7 @@ def order_fact(t: Tables) -> DataFrame:
     )
 
 
+@reusable
 def item_fact(t: Tables) -> DataFrame:
     """Every order line with English category ('Unknown' if none), price, freight and total."""
     cats = category_translate(t, missing="Unknown", native_fallback=False).select("product_id", "category_english")
@@ -85,6 +87,7 @@ def item_fact(t: Tables) -> DataFrame:
     )
 
 
+@reusable
 def order_revenue(t: Tables) -> DataFrame:
     """Per order in payments or lines: clamped payment total, product value (price) and freight."""
     pay = payment_totals(t, clamp=True)
@@ -100,6 +103,7 @@ def order_revenue(t: Tables) -> DataFrame:
     )
 
 
+@reusable
 def order_review_summary(t: Tables) -> DataFrame:
     """Per reviewed order: mean score over rows as stored, row count, any comment present."""
     return t.reviews.groupBy("order_id").agg(
@@ -135,6 +139,7 @@ def _negated_micros(c: str) -> F.Column:
     return F.timestamp_diff("MICROSECOND", F.col(c), ts_lit("1970-01-01 00:00:00"))
 
 
+@reusable
 def latest_review(t: Tables) -> DataFrame:
     """The last review of each order by answer time; a NULL answer time counts as last.
 
@@ -172,6 +177,7 @@ def first_order(t: Tables) -> DataFrame:
     )
 
 
+@reusable
 def customer_summary(t: Tables) -> DataFrame:
     """Per person over delivered orders: orders, spend, first and last dates, cohort, repeat flag."""
     d = with_buyer(delivered_orders(t).select("order_id", "customer_id", PURCHASE), t)

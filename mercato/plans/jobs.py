@@ -4,7 +4,8 @@ and returns a manifest (one row per written table with its row count) or headlin
 Model jobs write their feature and scored tables and read them back before
 computing metrics, which cuts the lineage (a lost executor then recomputes
 from the written table, not from the raw orders) and keeps one scoring pass.
-Insight results are independent plans over the raw tables, each written once.
+Insight jobs write the fact tables that several results share first and derive
+those results from the written copies.
 """
 
 from __future__ import annotations
@@ -29,76 +30,92 @@ from mercato.operators import (
     revenue,
     stats,
 )
-from mercato.sources.tables import load_tables
-
-
-def _write_all(spark: SparkSession, base: str, results: dict[str, Callable[[], DataFrame]]) -> DataFrame:
-    """Write each result as Parquet under ``base`` and return (table, rows, path) for all of them."""
+from mercato.sources.tables import Tables, load_tables
+
+
+def _write_all(
+    spark: SparkSession,
+    base: str,
+    t: Tables,
+    results: dict[str, Callable[[Tables], DataFrame]],
+    shared: tuple[str, ...] = (),
+) -> DataFrame:
+    """Write each result as Parquet under ``base`` and return (table, rows, path) for all of them.
+
+    The ``shared`` results come first: each is written, read back and put in
+    place of its derivation, so the results after it scan the written table
+    instead of recomputing the same joins and aggregates once per result.
+    """
     rows = []
-    for name, make in results.items():
+    order = [*shared, *(n for n in results if n not in shared)]
+    for name in order:
         path = f"{base}/{name}"
-        make().write.mode("overwrite").parquet(path)
-        rows.append((name, spark.read.parquet(path).count(), path))
+        results[name](t).write.mode("overwrite").parquet(path)
+        written = spark.read.parquet(path)
+        if name in shared:
+            t = t.with_stored(**{name: written})
+        rows.append((name, written.count(), path))
     return spark.createDataFrame(rows, "table string, rows long, path string")
 
 
 def insight_dimensional_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Baselines, retention, delivery, revenue by dimension, correlations, audits and z-tests."""
     t = load_tables(spark, folder)
-    return _write_all(spark, out, {
-        "customer_summary": lambda: facts.customer_summary(t),
-        "order_revenue": lambda: facts.order_revenue(t),
-        "repeat_rate": lambda: retention.repeat_rate(t),
-        "delivery_kpis_calendar": lambda: delivery.delivery_kpis_calendar(t),
-        "revenue_kpis_payments": lambda: revenue.revenue_kpis_payments(t),
-        "cohort_retention": lambda: retention.cohort_retention(t),
-        "cohort_matrix": lambda: retention.cohort_matrix(t),
-        "cohort_clv": lambda: retention.cohort_clv(t),
-        "order_count_distribution": lambda: retention.order_count_distribution(t),
-        "repurchase_intervals": lambda: retention.repurchase_intervals(t),
-        "repeat_by_first_experience": lambda: retention.repeat_by_first_experience(t),
-        "late_rate_by_dimension": lambda: delivery.late_rate_by_dimension(t),
-        "review_by_late_severity": lambda: delivery.review_by_late_severity(t),
-        "monthly_revenue_payments": lambda: revenue.monthly_revenue_payments(t),
-        "revenue_by_dimension": lambda: revenue.revenue_by_dimension(t),
-        "top_categories_gross": lambda: revenue.top_categories_gross(t),
-        "partial_corr_matrix": lambda: stats.partial_corr_matrix(t),
-        "audit_customers": lambda: quality.audit_customers(t),
-        "audit_revenue": lambda: quality.audit_revenue(t),
-        "audit_late_flags": lambda: quality.audit_late_flags(t),
-        "two_proportion_ztest": lambda: stats.two_proportion_ztest(t),
-        "cohort_extremes_test": lambda: stats.cohort_extremes_test(t),
-        "revenue_concentration": lambda: revenue.revenue_concentration(t),
-        "schema_profile": lambda: quality.schema_profile(t),
-    })
+    return _write_all(spark, out, t, {
+        "customer_summary": facts.customer_summary,
+        "order_revenue": facts.order_revenue,
+        "repeat_rate": retention.repeat_rate,
+        "delivery_kpis_calendar": delivery.delivery_kpis_calendar,
+        "revenue_kpis_payments": revenue.revenue_kpis_payments,
+        "cohort_retention": retention.cohort_retention,
+        "cohort_matrix": retention.cohort_matrix,
+        "cohort_clv": retention.cohort_clv,
+        "order_count_distribution": retention.order_count_distribution,
+        "repurchase_intervals": retention.repurchase_intervals,
+        "repeat_by_first_experience": retention.repeat_by_first_experience,
+        "late_rate_by_dimension": delivery.late_rate_by_dimension,
+        "review_by_late_severity": delivery.review_by_late_severity,
+        "monthly_revenue_payments": revenue.monthly_revenue_payments,
+        "revenue_by_dimension": revenue.revenue_by_dimension,
+        "top_categories_gross": revenue.top_categories_gross,
+        "partial_corr_matrix": stats.partial_corr_matrix,
+        "audit_customers": quality.audit_customers,
+        "audit_revenue": quality.audit_revenue,
+        "audit_late_flags": quality.audit_late_flags,
+        "two_proportion_ztest": stats.two_proportion_ztest,
+        "cohort_extremes_test": stats.cohort_extremes_test,
+        "revenue_concentration": revenue.revenue_concentration,
+        "schema_profile": quality.schema_profile,
+    }, shared=("customer_summary", "order_revenue"))
 
 
 def insight_fact_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Quality checks, the three fact tables, retention, delivery, revenue, correlations and tests."""
     t = load_tables(spark, folder)
-    manifest = _write_all(spark, out, {
-        "dq_report": lambda: quality.dq_report(t),
-        "purchase_after_delivery": lambda: quality.purchase_after_delivery(t),
-        "order_fact": lambda: facts.order_fact(t),
-        "item_fact": lambda: facts.item_fact(t),
-        "customer_summary": lambda: facts.customer_summary(t),
-        "geo_centroids": lambda: geo.geo_centroids(t),
-        "repeat_rate": lambda: retention.repeat_rate(t),
-        "cohort_retention": lambda: retention.cohort_retention(t),
-        "repeat_by_first_delivery": lambda: retention.repeat_by_first_delivery(t),
-        "clv_by_first_delivery": lambda: retention.clv_by_first_delivery(t),
-        "delivery_kpis_exact": lambda: delivery.delivery_kpis_exact(t),
-        "late_severity_by_state": lambda: delivery.late_severity_by_state(t),
-        "late_rate_monthly": lambda: delivery.late_rate_monthly(t),
-        "delay_group_impact": lambda: delivery.delay_group_impact(t),
-        "revenue_share_by_state": lambda: revenue.revenue_share_by_state(t),
-        "category_revenue_share": lambda: revenue.category_revenue_share(t),
-        "payment_mix": lambda: revenue.payment_mix(t),
-        "mann_whitney": lambda: stats.mann_whitney(t),
-        "cohens_d": lambda: stats.cohens_d(t),
-        "partial_corr_numeric": lambda: stats.partial_corr_numeric(t),
-        "two_proportion_ztest": lambda: stats.two_proportion_ztest(t),
-    })
+    manifest = _write_all(spark, out, t, {
+        "dq_report": quality.dq_report,
+        "purchase_after_delivery": quality.purchase_after_delivery,
+        "order_fact": facts.order_fact,
+        "item_fact": facts.item_fact,
+        "customer_summary": facts.customer_summary,
+        "order_review_summary": facts.order_review_summary,
+        "geo_centroids": geo.geo_centroids,
+        "repeat_rate": retention.repeat_rate,
+        "cohort_retention": retention.cohort_retention,
+        "repeat_by_first_delivery": retention.repeat_by_first_delivery,
+        "clv_by_first_delivery": retention.clv_by_first_delivery,
+        "delivery_kpis_exact": delivery.delivery_kpis_exact,
+        "late_severity_by_state": delivery.late_severity_by_state,
+        "late_rate_monthly": delivery.late_rate_monthly,
+        "delay_group_impact": delivery.delay_group_impact,
+        "revenue_share_by_state": revenue.revenue_share_by_state,
+        "category_revenue_share": revenue.category_revenue_share,
+        "payment_mix": revenue.payment_mix,
+        "mann_whitney": stats.mann_whitney,
+        "cohens_d": stats.cohens_d,
+        "partial_corr_numeric": stats.partial_corr_numeric,
+        "two_proportion_ztest": stats.two_proportion_ztest,
+    }, shared=("order_fact", "item_fact", "customer_summary", "order_review_summary"))
     status = spark.read.parquet(f"{out}/dq_report").groupBy("status").count()
     status.write.mode("overwrite").parquet(f"{out}/dq_status_counts")
     return manifest
@@ -107,21 +124,22 @@ def insight_fact_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
 def insight_direct_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Repeat rate, cohorts, delivery by state, reviews by delay, revenue by month, category and state."""
     t = load_tables(spark, folder)
-    return _write_all(spark, out, {
-        "dataset_catalog": lambda: quality.dataset_catalog(t),
-        "repeat_rate": lambda: retention.repeat_rate(t),
-        "cohort_retention": lambda: retention.cohort_retention(t),
-        "cohort_matrix": lambda: retention.cohort_matrix(t),
-        "delivery_kpis_exact": lambda: delivery.delivery_kpis_exact(t),
-        "delivery_by_state": lambda: delivery.delivery_by_state(t),
-        "delay_top_categories": lambda: delivery.delay_top_categories(t),
-        "review_by_delay_band": lambda: delivery.review_by_delay_band(t),
-        "delay_review_corr": lambda: stats.delay_review_corr(t),
-        "revenue_kpis_items": lambda: revenue.revenue_kpis_items(t),
-        "monthly_sales_items": lambda: revenue.monthly_sales_items(t),
-        "item_revenue_ranking": lambda: revenue.item_revenue_ranking(t),
-        "payment_mix": lambda: revenue.payment_mix(t),
-    })
+    return _write_all(spark, out, t, {
+        "dataset_catalog": quality.dataset_catalog,
+        "latest_review": facts.latest_review,
+        "repeat_rate": retention.repeat_rate,
+        "cohort_retention": retention.cohort_retention,
+        "cohort_matrix": retention.cohort_matrix,
+        "delivery_kpis_exact": delivery.delivery_kpis_exact,
+        "delivery_by_state": delivery.delivery_by_state,
+        "delay_top_categories": delivery.delay_top_categories,
+        "review_by_delay_band": delivery.review_by_delay_band,
+        "delay_review_corr": stats.delay_review_corr,
+        "revenue_kpis_items": revenue.revenue_kpis_items,
+        "monthly_sales_items": revenue.monthly_sales_items,
+        "item_revenue_ranking": revenue.item_revenue_ranking,
+        "payment_mix": revenue.payment_mix,
+    }, shared=("latest_review",))
 
 
 METRICS_SCHEMA = "job string, model string, rows long, auc double, threshold double, precision double, recall double, f1 double, accuracy double"

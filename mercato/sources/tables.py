@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -94,10 +97,32 @@ class Tables:
 
     _ATTRS = ("orders", "buyers", "items", "payments", "reviews", "products", "sellers", "zips", "categories")
 
-    def __init__(self, *frames: DataFrame, loader=None, spark: SparkSession | None = None):
+    def __init__(
+        self,
+        *frames: DataFrame,
+        loader=None,
+        spark: SparkSession | None = None,
+        stored: dict[str, DataFrame] | None = None,
+    ):
         self._frames: dict[str, DataFrame] = dict(zip(self._ATTRS, frames)) if frames else {}
         self._loader = loader
         self._spark = spark
+        self._stored: dict[str, DataFrame] = dict(stored or {})
+
+    def stored(self, name: str) -> DataFrame | None:
+        """A written copy of derived table ``name``, if a job has put one in place."""
+        return self._stored.get(name)
+
+    def with_stored(self, **derived: DataFrame) -> "Tables":
+        """The same tables, with written copies of derived tables that operators read instead.
+
+        A job writes a fact table once, reads it back and passes it here, so
+        every later result scans the written table rather than recomputing
+        its joins, and a lost executor recomputes from that table.
+        """
+        out = Tables(loader=self._loader, spark=self._spark, stored={**self._stored, **derived})
+        out._frames = self._frames
+        return out
 
     def _get(self, attr: str) -> DataFrame:
         if attr not in self._frames:
@@ -128,6 +153,17 @@ class Tables:
         return cls(*(frames[n] for n in TABLE_NAMES))
 
 
+def reusable(fn: Callable[[Tables], DataFrame]) -> Callable[[Tables], DataFrame]:
+    """Mark a derived table that a job may write once and share: a stored copy is returned instead."""
+
+    @functools.wraps(fn)
+    def derived(t: Tables) -> DataFrame:
+        hit = t.stored(fn.__name__)
+        return hit if hit is not None else fn(t)
+
+    return derived
+
+
 def check_columns(name: str, df: DataFrame) -> None:
     """Raise if ``df`` lacks a required column of table ``name``."""
     missing = [f.name for f in SCHEMAS[name].fields if f.name not in df.columns]
