@@ -22,6 +22,11 @@ from mercato.sources.tables import Tables
 MATRIX_AGES = tuple(range(7))
 
 
+def _month_label(m: F.Column) -> F.Column:
+    """'YYYY-MM' of a month number (12·year + month)."""
+    return F.format_string("%04d-%02d", ((m - 1) / 12).cast("int"), ((m - 1) % 12 + 1).cast("int"))
+
+
 def cohort_retention(t: Tables) -> DataFrame:
     """Active persons, cohort size and retention rate per (first-purchase month, age in months).
 
@@ -36,9 +41,41 @@ def cohort_retention(t: Tables) -> DataFrame:
     cells = aged.groupBy("c", "age").agg(F.count(F.lit(1)).alias("active"))
     cohort = Window.partitionBy("c")
     sized = cells.withColumn("cohort_size", F.sum(F.when(F.col("age") == 0, F.col("active"))).over(cohort))
-    label = F.format_string("%04d-%02d", ((F.col("c") - 1) / 12).cast("int"), ((F.col("c") - 1) % 12 + 1).cast("int"))
     return sized.select(
-        label.alias("cohort_month"),
+        _month_label(F.col("c")).alias("cohort_month"),
+        "age",
+        F.col("active").cast("long").alias("active"),
+        F.col("cohort_size").cast("long").alias("cohort_size"),
+        ratio(F.col("active"), F.col("cohort_size")).alias("retention_rate"),
+    )
+
+
+def cohort_retention_by_state(t: Tables) -> DataFrame:
+    """Cohort retention split by the buyer state of each person's first delivered order.
+
+    A person may buy from several states; the cohort's state is the one on the
+    earliest order (ties: smaller order id, then smaller state). Orders are
+    first reduced map-side to one row per (person, month) holding that month's
+    earliest order, so the per-person window sees at most one row per calendar
+    month however many orders a person places.
+    """
+    d = with_buyer(delivered_orders(t).select("order_id", "customer_id", PURCHASE), t, "customer_state")
+    d = d.where(F.col(PURCHASE).isNotNull())
+    months = d.groupBy("customer_unique_id", month_number(PURCHASE).alias("m")).agg(
+        F.min(F.struct(PURCHASE, "order_id", "customer_state")).alias("_early")
+    )
+    person = Window.partitionBy("customer_unique_id")
+    aged = months.select(
+        "m",
+        F.min("_early").over(person)["customer_state"].alias("customer_state"),
+        F.min("m").over(person).alias("c"),
+    ).withColumn("age", (F.col("m") - F.col("c")).cast("int"))
+    cells = aged.groupBy("c", "customer_state", "age").agg(F.count(F.lit(1)).alias("active"))
+    cohort = Window.partitionBy("c", "customer_state")
+    sized = cells.withColumn("cohort_size", F.sum(F.when(F.col("age") == 0, F.col("active"))).over(cohort))
+    return sized.select(
+        _month_label(F.col("c")).alias("cohort_month"),
+        "customer_state",
         "age",
         F.col("active").cast("long").alias("active"),
         F.col("cohort_size").cast("long").alias("cohort_size"),

@@ -104,6 +104,10 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return retention.cohort_retention(tables(spark, folder))
 
 
+def cohort_retention_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.cohort_retention_by_state(tables(spark, folder))
+
+
 def cohort_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return retention.cohort_matrix(tables(spark, folder))
 
