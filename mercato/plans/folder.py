@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mercato.operators import (
     delivery,
+    drift,
     evaluation,
     explain,
     facts,
@@ -461,6 +462,11 @@ def logistic_churn(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("customer_unique_id", "score", (scored["score"] >= 0.5).cast("int").alias("prediction"))
 
 
+def churn_score_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Drift of one logistic model's scores and AUC over the monthly cohorts after its training cutoff."""
+    return drift.churn_score_drift(tables(spark, folder))
+
+
 def boosted_churn(spark: SparkSession, folder: str) -> DataFrame:
     """Test-cohort churn probabilities of the boosted model; the fitted pipeline is saved."""
     fit = models.boosted_fit(tables(spark, folder))
