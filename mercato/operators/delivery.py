@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mercato.functions.columns import month_label, ratio
 from mercato.functions.ordering import exact_percentiles
 from mercato.operators.facts import latest_review, order_fact, order_review_summary
+from mercato.operators.geo import order_seller_distance
 from mercato.operators.orders import (
     DELIVERED,
     DELIVERED_AT,
@@ -282,3 +283,44 @@ def seller_scorecard(t: Tables) -> DataFrame:
         F.avg("actual_days").alias("mean_delivery_days"),
         F.avg("mean_score").alias("mean_review"),
     )
+
+
+# Upper bounds (km) of the buyer-to-seller distance bands; the last band is open.
+DISTANCE_BOUNDS_KM = (100, 500, 1000, 2000)
+DISTANCE_BANDS = ("under_100", "100_to_500", "500_to_1000", "1000_to_2000", "over_2000", "unknown")
+
+
+def delivery_by_distance(t: Tables) -> DataFrame:
+    """Delivery time, exact late rate and latest review score per buyer-to-seller distance band.
+
+    Every delivered order counts once, at the mean distance of its lines;
+    orders without coordinates on either side (or without lines) form the
+    ``unknown`` band. Distances come from order-grain aggregates, so the join
+    with the delivery measures is one-to-one; empty bands stay with 0 orders.
+    """
+    e = _exact(t).select("order_id", "actual_days", "estimated_days", "is_late")
+    d = order_seller_distance(t).select("order_id", "mean_distance_km")
+    r = latest_review(t).select("order_id", "review_score")
+    j = e.join(d, "order_id", "left").join(r, "order_id", "left")
+    km = F.col("mean_distance_km")
+    band = F.when(km.isNull(), F.lit(DISTANCE_BANDS[-1]))
+    for bound, name in zip(DISTANCE_BOUNDS_KM, DISTANCE_BANDS):
+        band = band.when(km < bound, F.lit(name))
+    band = band.otherwise(F.lit(DISTANCE_BANDS[-2]))
+    g = j.groupBy(band.alias("distance_band")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg(km).alias("mean_distance_km"),
+        F.avg("actual_days").alias("mean_delivery_days"),
+        F.avg("estimated_days").alias("mean_estimated_days"),
+        F.avg(F.col("is_late").cast("double")).alias("late_rate"),
+        F.count("review_score").alias("reviewed_orders"),
+        F.avg("review_score").alias("mean_review_score"),
+    )
+    bands = t.spark.createDataFrame(list(enumerate(DISTANCE_BANDS)), "band_order int, distance_band string")
+    return bands.join(g, "distance_band", "left").select(
+        "band_order", "distance_band",
+        F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+        "mean_distance_km", "mean_delivery_days", "mean_estimated_days", "late_rate",
+        F.coalesce("reviewed_orders", F.lit(0)).cast("long").alias("reviewed_orders"),
+        "mean_review_score",
+    )

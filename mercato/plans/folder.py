@@ -186,6 +186,10 @@ def delay_top_categories(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.delay_top_categories(tables(spark, folder))
 
 
+def delivery_by_distance(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.delivery_by_distance(tables(spark, folder))
+
+
 def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.seller_scorecard(tables(spark, folder))
 
