@@ -25,6 +25,7 @@ from mercato.operators import (
     quality,
     retention,
     revenue,
+    segments,
     stats,
 )
 from mercato.plans import jobs
@@ -466,6 +467,14 @@ def logistic_churn(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("customer_unique_id", "score", (scored["score"] >= 0.5).cast("int").alias("prediction"))
 
 
+def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.rfm_segments(tables(spark, folder))
+
+
+def rfm_segment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.rfm_segment_summary(tables(spark, folder))
+
+
 def churn_score_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Drift of one logistic model's scores and AUC over the monthly cohorts after its training cutoff."""
     return drift.churn_score_drift(tables(spark, folder))
