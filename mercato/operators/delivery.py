@@ -324,3 +324,35 @@ def delivery_by_distance(t: Tables) -> DataFrame:
         F.coalesce("reviewed_orders", F.lit(0)).cast("long").alias("reviewed_orders"),
         "mean_review_score",
     )
+
+
+def delivery_by_route(t: Tables) -> DataFrame:
+    """Per (seller state, buyer state): shipments, lines, delivery days and exact late rate of delivered orders.
+
+    A shipment is a delivered order's lines from sellers of one state, so an
+    order with sellers in two states counts once on each route. Lines are
+    reduced to (order, seller state) first, which combines map-side and keeps
+    a large order to one row per state before the join. A seller or buyer
+    without a row, or without a state, counts as ``unknown``.
+    """
+    sellers = t.sellers.select("seller_id", "seller_state")
+    lines = t.items.select("order_id", "seller_id").join(sellers, "seller_id", "left")
+    routes = lines.groupBy("order_id", F.coalesce("seller_state", F.lit("unknown")).alias("seller_state")).agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+    e = _exact(t).select("order_id", "customer_id", "actual_days", "estimated_days", "is_late")
+    buyers = t.buyers.select("customer_id", "customer_state")
+    e = e.join(buyers, "customer_id", "left").withColumn(
+        "customer_state", F.coalesce("customer_state", F.lit("unknown"))
+    )
+    g = e.join(routes, "order_id", "inner").groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.sum("lines").alias("lines"),
+        F.avg("actual_days").alias("mean_delivery_days"),
+        F.avg("estimated_days").alias("mean_estimated_days"),
+        F.avg(F.col("is_late").cast("double")).alias("late_rate"),
+    )
+    return g.select(
+        "seller_state", "customer_state", (F.col("seller_state") == F.col("customer_state")).alias("same_state"),
+        "shipments", "lines", "mean_delivery_days", "mean_estimated_days", "late_rate",
+    )

@@ -197,9 +197,12 @@ def fit_boosted(train: DataFrame, features: tuple[str, ...], params: BoostParams
     """Boosted trees with a fixed positive-class weight."""
     weighted, _ = with_weights(train, label, balanced=False, positive=positive_weight)
     weighted = weighted.withColumn("label", F.col(label).cast("double")).persist()
+    # With a checkpoint folder on the context, the boosting state is checkpointed every ten trees, so a
+    # lost executor replays at most ten trees of lineage.
     gbt = GBTClassifier(
         featuresCol="features", labelCol="label", weightCol="weight", maxIter=params.trees, maxDepth=params.depth,
         stepSize=params.rate, minInstancesPerNode=params.min_rows, subsamplingRate=params.subsample, seed=params.seed,
+        checkpointInterval=10,
     )
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
     model = Pipeline(stages=[assembler, gbt]).fit(weighted)

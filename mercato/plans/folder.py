@@ -191,6 +191,10 @@ def delivery_by_distance(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.delivery_by_distance(tables(spark, folder))
 
 
+def delivery_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.delivery_by_route(tables(spark, folder))
+
+
 def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.seller_scorecard(tables(spark, folder))
 
