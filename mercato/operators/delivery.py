@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.columns import month_label, ratio
 from mercato.functions.ordering import exact_percentiles
-from mercato.operators.facts import latest_review, order_fact, order_review_summary
+from mercato.operators.facts import item_fact, latest_review, order_fact, order_review_summary
 from mercato.operators.geo import order_seller_distance
 from mercato.operators.orders import (
     DELIVERED,
@@ -356,3 +356,28 @@ def delivery_by_route(t: Tables) -> DataFrame:
         "seller_state", "customer_state", (F.col("seller_state") == F.col("customer_state")).alias("same_state"),
         "shipments", "lines", "mean_delivery_days", "mean_estimated_days", "late_rate",
     )
+
+
+LOW_RATING = 2
+
+
+def review_by_category(t: Tables) -> DataFrame:
+    """Per English category of delivered orders' lines: orders, lines, latest-review score, low-rating share, late rate.
+
+    An order counts once in each category it holds; its latest review and its
+    exact lateness are order-level, joined after the lines are reduced to
+    (order, category). Scores of orders without a review are not averaged.
+    """
+    e = _exact(t).select("order_id", "is_late")
+    cats = item_fact(t).groupBy("order_id", "category_english").agg(F.count(F.lit(1)).alias("_lines"))
+    r = latest_review(t).select("order_id", "review_score")
+    j = cats.join(e, "order_id", "inner").join(r, "order_id", "left")
+    score = F.col("review_score")
+    return j.groupBy(F.col("category_english").alias("category")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_lines").alias("lines"),
+        F.count(score).alias("reviewed_orders"),
+        F.avg(score).alias("mean_review_score"),
+        ratio(F.count_if(score <= LOW_RATING), F.count(score)).alias("low_rating_share"),
+        F.avg(F.col("is_late").cast("double")).alias("late_rate"),
+    )

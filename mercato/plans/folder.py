@@ -195,6 +195,10 @@ def delivery_by_route(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.delivery_by_route(tables(spark, folder))
 
 
+def review_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.review_by_category(tables(spark, folder))
+
+
 def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.seller_scorecard(tables(spark, folder))
 
