@@ -47,17 +47,13 @@ def with_buckets(df: DataFrame, key: Column, n_rows: int, out: str = "_bk", buck
     if stride > 1:
         sample = sample.where(F.pmod(F.xxhash64("_key"), F.lit(stride)) == 0)
     probs = [i / b for i in range(1, b)]
-    bounds = sample.agg(F.percentile(F.col("_key"), probs).alias("_bounds")).withColumn("_one", F.lit(1))
+    # One row of bounds, evaluated once as a scalar subquery rather than joined to every row.
+    bounds = sample.agg(F.percentile(F.col("_key"), probs)).scalar()
     k = F.col("_key")
     pos = F.when(k.isNull(), F.lit(0)).otherwise(
         F.coalesce(F.size(F.filter(F.col("_bounds"), lambda x: x < k)), F.lit(0))
     )
-    return (
-        keyed.withColumn("_one", F.lit(1))
-        .join(bounds, on="_one", how="left")
-        .withColumn(out, pos)
-        .drop("_one", "_bounds", "_key")
-    )
+    return keyed.withColumn("_bounds", bounds).withColumn(out, pos).drop("_bounds", "_key")
 
 
 def fits_one_task(df: DataFrame) -> tuple[bool, int]:

@@ -102,13 +102,13 @@ def rfm_segment_summary(t: Tables, cutoff: str = TRAIN_CUTOFF) -> DataFrame:
         F.count("churn").alias("cohort_customers"),
         F.avg("churn").alias("churn_rate"),
     )
-    total = g.agg(F.sum("customers").alias("_n")).withColumn("_k", F.lit(1))
+    total = g.agg(F.sum("customers")).scalar()
     names = t.spark.createDataFrame(list(enumerate(SEGMENTS)), "segment_order int, segment string")
-    out = names.join(g, "segment", "left").withColumn("_k", F.lit(1)).join(total, "_k", "left")
+    out = names.join(g, "segment", "left")
     customers = F.coalesce(F.col("customers"), F.lit(0)).cast("long")
     return out.select(
         "segment_order", "segment", customers.alias("customers"),
-        F.when(F.col("_n") > 0, customers / F.col("_n")).alias("share"),
+        F.when(total > 0, customers / total).alias("share"),
         "mean_recency_days", "mean_frequency", "mean_monetary",
         F.coalesce(F.col("cohort_customers"), F.lit(0)).cast("long").alias("cohort_customers"),
         F.col("churn_rate").cast("double").alias("churn_rate"),
