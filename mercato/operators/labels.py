@@ -174,8 +174,7 @@ def labelled_orders(t: Tables, gap_days: int = NEXT_ORDER_DAYS) -> DataFrame:
         last_key=F.struct(PURCHASE, "order_id"),
         last_is_min=True,
     ).drop("_neg")
-    latest = t.orders.agg(F.max(PURCHASE).alias("_latest")).withColumn("_k", F.lit(1))
-    j = nxt.withColumn("_k", F.lit(1)).join(latest, "_k", "inner")
+    j = nxt.withColumn("_latest", t.orders.agg(F.max(PURCHASE)).scalar())
     days = frac_days("next_ts", PURCHASE)
     churn = (
         F.when(F.col("next_ts").isNotNull(), F.when(days <= gap_days, 0).otherwise(1))
