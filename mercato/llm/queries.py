@@ -7,7 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import language, packing, quality_rules, simhash, token_files, warc
+from mercato.llm import (
+    decontaminate,
+    language,
+    packing,
+    quality_model,
+    quality_rules,
+    simhash,
+    token_files,
+    warc,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +72,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     found = language.predict(docs, language.train(docs.where(~held_out())))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and how well it matches."""
+    return decontaminate.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score and verdict of every document."""
+    return quality_model.score_quality(_table(spark, folder, "documents"))
