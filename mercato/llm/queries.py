@@ -13,7 +13,9 @@ from mercato.llm import (
     packing,
     quality_model,
     quality_rules,
+    sharding,
     simhash,
+    suffix_dedup,
     token_files,
     warc,
 )
@@ -82,3 +84,17 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score and verdict of every document."""
     return quality_model.score_quality(_table(spark, folder, "documents"))
+
+
+def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing all repeated strings of 200 bytes leaves of every document."""
+    found = suffix_dedup.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"), length=200)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in eight shards of equal row counts that keep equal texts together."""
+    placed = sharding.assign_shards(_table(spark, folder, "documents"), shards=8)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
