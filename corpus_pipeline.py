@@ -44,7 +44,7 @@ def without_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Remove strings of 200 bytes or more that occur more than once; characters cut in half go as well."""
     others = [c for c in docs.columns if c != "text"]
     found = suffix_dedup.remove_repeats(docs.select("doc_id", "text", F.struct(*others).alias("others")), length=200)
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     rows = found.select("others.*", F.when(F.col("n_removed") > 0, whole).otherwise(F.col("text")).alias("text"))
     if "n_chars" in others:
         rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
