@@ -15,7 +15,8 @@ def col(c: str | Column) -> Column:
 
 def frac_days(end: str | Column, start: str | Column) -> Column:
     """Elapsed time ``end - start`` in fractional days (signed, microsecond exact)."""
-    return F.timestamp_diff("MICROSECOND", col(start), col(end)) / float(MICROS_PER_DAY)
+    seconds = (col(end) - col(start)).cast("interval second").cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("double") / float(MICROS_PER_DAY)
 
 
 def floor_days(end: str | Column, start: str | Column) -> Column:
@@ -28,9 +29,25 @@ def calendar_days(end: str | Column, start: str | Column) -> Column:
     return F.datediff(F.to_date(col(end)), F.to_date(col(start)))
 
 
-def epoch_micros(ts: str | Column) -> Column:
-    """Microseconds since 1970-01-01 of a timestamp without zone (a numeric sort key)."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col(ts))
+def day_number(ts: str | Column) -> Column:
+    """Days since 1970-01-01 of a timestamp without zone."""
+    return F.unix_date(F.to_date(col(ts)))
+
+
+def parsed_timestamp(text: str | Column, fraction: bool = False) -> Column:
+    """A timestamp without zone from text like '2018-02-01 00:00:00'; NULL for anything else.
+
+    With ``fraction``, six more digits may follow a point.
+    """
+    whole = col(text).rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d" + r"(\.\d{6})?" * fraction + r"\z")
+    return F.when(whole, col(text).try_cast("timestamp_ntz"))
+
+
+def pearson(x: str | Column, y: str | Column) -> Column:
+    """Aggregate: correlation over rows where both sides are known; NULL if either side is constant there."""
+    both = col(x).isNotNull() & col(y).isNotNull()
+    spread = [F.stddev_pop(F.when(both, col(c).cast("double"))) for c in (x, y)]
+    return F.try_divide(F.covar_pop(col(x), col(y)), spread[0] * spread[1])
 
 
 def month_label(ts: str | Column) -> Column:

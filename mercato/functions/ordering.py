@@ -1,65 +1,28 @@
 """Global order without a single-task window.
 
-Ranks, running sums, previous-row values, exact quantiles, ROC curves and
-time-ordered splits all need "what comes before this row". A window without
-``partitionBy`` (or partitioned by a key that holds a third of the rows) runs
-in one task. Here every row also gets a *bucket*: the number of bucket bounds
-below its sort key. Bounds are exact quantiles of a deterministic, size-capped
-sample of the keys, so buckets are a pure function of the data (re-running a
-lost task gives the same buckets) and a hot group is spread over up to
-``MAX_BUCKETS`` tasks. Windows run per (group, bucket); per-bucket totals (at
-most ``MAX_BUCKETS`` rows per group) become offsets that are joined back.
+Running sums, ranks, previous rows, exact quantiles and time-ordered splits need "what comes before this row".
+Every row belongs to a *bucket* that the caller names: a coarse form of its sort key, such as the purchase day or the whole
+currency unit. Windows run per group and bucket. Totals per bucket become offsets that are joined back, so the only rows
+that one task must order together are those of one bucket, or the bucket totals of one group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.columns import col
 
-MAX_BUCKETS = 256
-SAMPLE_CAP = 1_000_000
-# Below this many rows in total, no group can outgrow one task, so plain windows are used.
-SINGLE_TASK_ROWS = 2_000_000
 
-
-def _bucket_count(df: DataFrame) -> int:
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(parts, MAX_BUCKETS))
-
-
-def with_buckets(df: DataFrame, key: Column, n_rows: int, out: str = "_bk", buckets: int | None = None) -> DataFrame:
-    """Add ``out``: the number of bucket bounds strictly below ``key`` (numeric; NULL keys get 0).
-
-    The bounds are exact quantiles of the rows whose key hash falls in a
-    stride chosen from ``n_rows`` so that about ``SAMPLE_CAP`` keys are
-    sampled: a deterministic, bounded sample.
-    """
-    b = buckets or _bucket_count(df)
-    keyed = df.withColumn("_key", key.cast("double"))
-    if b == 1:
-        return keyed.withColumn(out, F.lit(0)).drop("_key")
-    stride = max(1, -(-n_rows // SAMPLE_CAP))
-    sample = keyed.select("_key").where(F.col("_key").isNotNull())
-    if stride > 1:
-        sample = sample.where(F.pmod(F.xxhash64("_key"), F.lit(stride)) == 0)
-    probs = [i / b for i in range(1, b)]
-    # One row of bounds, evaluated once as a scalar subquery rather than joined to every row.
-    bounds = sample.agg(F.percentile(F.col("_key"), probs)).scalar()
-    k = F.col("_key")
-    pos = F.when(k.isNull(), F.lit(0)).otherwise(
-        F.coalesce(F.size(F.filter(F.col("_bounds"), lambda x: x < k)), F.lit(0))
-    )
-    return keyed.withColumn("_bounds", bounds).withColumn(out, pos).drop("_bounds", "_key")
-
-
-def fits_one_task(df: DataFrame) -> tuple[bool, int]:
-    """Count the rows; (True, n) when n is small enough for any group to be ordered in one task."""
-    n = df.count()
-    return n <= SINGLE_TASK_ROWS, n
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of ``left`` with the other columns of ``right``; NULL keys match each other."""
+    named = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys]
+    on = reduce(Column.__and__, same) if same else F.lit(True)
+    return left.join(named, on, "left").drop(*[f"_right_{k}" for k in keys])
 
 
 def prefix_sums(
@@ -67,53 +30,39 @@ def prefix_sums(
     group_cols: Sequence[str],
     order_cols: Sequence[Column | str],
     sums: dict[str, Column],
-    bucket_key: Column,
+    bucket: Column,
 ) -> DataFrame:
     """Add one column per entry of ``sums``: its total over strictly earlier rows of the group.
 
-    ``order_cols`` must order rows uniquely within a group; ``bucket_key`` is
-    a numeric column that never decreases along ``order_cols``. Sums over no
-    rows are 0 (NULL inputs are skipped).
+    ``order_cols`` must order rows uniquely within a group, and ``bucket`` must never decrease along them. Sums over no
+    rows are 0 (NULL inputs are skipped). NULL groups and keys are kept.
     """
-    names = list(sums)
-    orders = [col(o) for o in order_cols]
-    base = df
-    for n, c in sums.items():
-        base = base.withColumn(f"_w_{n}", c)
-    small, n_rows = fits_one_task(df)
-    if small:
-        w = Window.partitionBy(*group_cols).orderBy(*orders).rowsBetween(Window.unboundedPreceding, -1)
-        for n in names:
-            base = base.withColumn(n, F.coalesce(F.sum(f"_w_{n}").over(w), F.lit(0)))
-        return base.drop(*[f"_w_{n}" for n in names])
-    base = with_buckets(base, bucket_key, n_rows)
-    local_w = Window.partitionBy(*group_cols, "_bk").orderBy(*orders).rowsBetween(Window.unboundedPreceding, -1)
-    local = base
-    for n in names:
-        local = local.withColumn(f"_l_{n}", F.coalesce(F.sum(f"_w_{n}").over(local_w), F.lit(0)))
-    totals = base.groupBy(*group_cols, "_bk").agg(
-        *[F.coalesce(F.sum(f"_w_{n}"), F.lit(0)).alias(f"_t_{n}") for n in names]
+    keys = [*group_cols, "_bucket"]
+    base = df.withColumns({"_bucket": bucket} | {f"_own_{n}": c for n, c in sums.items()})
+    earlier = Window.unboundedPreceding, -1
+    here = Window.partitionBy(*keys).orderBy(*map(col, order_cols)).rowsBetween(*earlier)
+    before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(*earlier)
+    offsets = (
+        base.groupBy(*keys)
+        .agg(*[F.sum(f"_own_{n}").alias(f"_all_{n}") for n in sums])
+        .select(*keys, *[F.coalesce(F.sum(f"_all_{n}").over(before), F.lit(0)).alias(f"_offset_{n}") for n in sums])
     )
-    offset_w = Window.partitionBy(*group_cols).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *group_cols, "_bk",
-        *[F.coalesce(F.sum(f"_t_{n}").over(offset_w), F.lit(0)).alias(f"_o_{n}") for n in names],
+    local = base.withColumns({f"_own_{n}": F.coalesce(F.sum(f"_own_{n}").over(here), F.lit(0)) for n in sums})
+    joined = join_null_safe(local, offsets, keys)
+    return joined.withColumns({n: F.col(f"_offset_{n}") + F.col(f"_own_{n}") for n in sums}).drop(
+        "_bucket", *[f"_{kind}_{n}" for n in sums for kind in ("own", "offset")]
     )
-    j = local.join(offsets, on=[*group_cols, "_bk"], how="inner")
-    for n in names:
-        j = j.withColumn(n, F.col(f"_o_{n}") + F.col(f"_l_{n}"))
-    return j.drop("_bk", *[f"_{k}_{n}" for n in names for k in ("w", "l", "o")])
 
 
 def global_rank(
     df: DataFrame,
     order_cols: Sequence[Column | str],
-    bucket_key: Column,
+    bucket: Column,
     out: str = "rank",
     group_cols: Sequence[str] = (),
 ) -> DataFrame:
     """1-based row number in ``order_cols`` order (unique keys), without gaps."""
-    ranked = prefix_sums(df, group_cols, order_cols, {"_before": F.lit(1).cast("long")}, bucket_key)
+    ranked = prefix_sums(df, group_cols, order_cols, {"_before": F.lit(1).cast("long")}, bucket)
     return ranked.withColumn(out, (F.col("_before") + 1).cast("long")).drop("_before")
 
 
@@ -122,48 +71,30 @@ def previous_values(
     group_cols: Sequence[str],
     order_cols: Sequence[Column | str],
     carry: dict[str, Column],
-    bucket_key: Column,
+    bucket: Column,
     last_key: Column | None = None,
     last_is_min: bool = False,
 ) -> DataFrame:
     """Add one column per entry of ``carry``: its value on the previous row of the group.
 
-    The previous row is the one just before in ascending ``order_cols``
-    (unique within a group); the first row of a group gets NULL. For the next
-    row, pass negated keys. Only the last row of each (group, bucket) crosses
-    into the next bucket. ``last_key`` (default: the struct of the order
-    columns) picks the last row of a bucket by its maximum, or by its minimum
-    when ``last_is_min``; use it when ``order_cols`` hold descending orders.
+    The first row of a group gets NULL. For the next row, pass descending orders. Only the last row of each group and
+    bucket crosses into the next bucket. ``last_key`` (default: the struct of the order columns) picks that row
+    by its maximum, or by its minimum when ``last_is_min``; use it when ``order_cols`` hold descending orders.
     """
-    names = list(carry)
-    base = df
-    for n, c in carry.items():
-        base = base.withColumn(f"_v_{n}", c)
-    small, n_rows = fits_one_task(df)
-    if small:
-        w = Window.partitionBy(*group_cols).orderBy(*[col(o) for o in order_cols])
-        for n in names:
-            base = base.withColumn(n, F.lag(f"_v_{n}").over(w))
-        return base.drop(*[f"_v_{n}" for n in names])
-    base = with_buckets(base, bucket_key, n_rows)
-    w = Window.partitionBy(*group_cols, "_bk").orderBy(*[col(o) for o in order_cols])
-    local = base.withColumn("_rn", F.row_number().over(w))
-    for n in names:
-        local = local.withColumn(f"_lag_{n}", F.lag(f"_v_{n}").over(w))
-    # The last row of each (group, bucket), found by an aggregate over the sort key.
-    key = last_key if last_key is not None else F.struct(*[col(o) for o in order_cols])
-    pick = F.min_by if last_is_min else F.max_by
-    lasts = base.groupBy(*group_cols, "_bk").agg(
-        pick(F.struct(*[F.col(f"_v_{n}").alias(n) for n in names]), key).alias("_last")
+    keys = [*group_cols, "_bucket"]
+    base = df.withColumns({"_bucket": bucket, "_carried": F.struct(*[c.alias(n) for n, c in carry.items()])})
+    here = Window.partitionBy(*keys).orderBy(*map(col, order_cols))
+    key = last_key if last_key is not None else F.struct(*map(col, order_cols))
+    last = (F.min_by if last_is_min else F.max_by)(F.col("_carried"), key)
+    across = Window.partitionBy(*group_cols).orderBy("_bucket")
+    crossing = base.groupBy(*keys).agg(last.alias("_last")).select(*keys, F.lag("_last").over(across).alias("_crossing"))
+    local = base.withColumn("_previous", F.lag("_carried").over(here))
+    previous = F.coalesce("_previous", "_crossing")
+    return (
+        join_null_safe(local, crossing, keys)
+        .withColumns({n: previous[n] for n in carry})
+        .drop("_bucket", "_carried", "_previous", "_crossing")
     )
-    across = Window.partitionBy(*group_cols).orderBy("_bk")
-    prevs = lasts.select(
-        *group_cols, "_bk", *[F.lag(F.col(f"_last.{n}")).over(across).alias(f"_p_{n}") for n in names]
-    )
-    j = local.join(prevs, on=[*group_cols, "_bk"], how="left")
-    for n in names:
-        j = j.withColumn(n, F.when(F.col("_rn") == 1, F.col(f"_p_{n}")).otherwise(F.col(f"_lag_{n}")))
-    return j.drop("_bk", "_rn", *[f"_{k}_{n}" for n in names for k in ("v", "lag", "p")])
 
 
 def exact_percentiles(
@@ -174,19 +105,14 @@ def exact_percentiles(
 ) -> DataFrame:
     """Exact percentiles with linear interpolation at 0-based position p·(n − 1).
 
-    Values are counted per (group, value) with a map-side combine and ranked
-    with :func:`prefix_sums`, so no group is ever gathered in one task. NULL
-    values are ignored. One row per group with one column per entry of
-    ``probs``.
+    Values are counted per group with a map-side combine and then ranked in buckets of one unit, so no group is ever
+    gathered in one task. NULL values are ignored; a NULL group is a group. One row per group with one column
+    per entry of ``probs``.
     """
-    counted = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*group_cols, value)
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    ranked = prefix_sums(counted, group_cols, [value], {"_b": F.col("_c")}, bucket_key=F.col(value))
+    counted = df.where(F.col(value).isNotNull()).groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_c"))
+    ranked = prefix_sums(counted, group_cols, [value], {"_b": F.col("_c")}, bucket=F.floor(value))
     sizes = counted.groupBy(*group_cols).agg(F.sum("_c").alias("_n"))
-    j = ranked.join(sizes, on=list(group_cols), how="inner")
+    j = join_null_safe(ranked, sizes, group_cols)
     aggs = []
     for name, p in probs.items():
         pos = F.lit(p) * (F.col("_n") - 1)

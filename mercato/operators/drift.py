@@ -68,7 +68,7 @@ def score_drift(scored: DataFrame, reference: str, bins: int = DRIFT_BINS, thres
     per_score = valid.groupBy("cutoff", "score").agg(
         F.count_if(F.col("churn") == 1).alias("pos"), F.count_if(F.col("churn") != 1).alias("neg")
     ).withColumn("tv", F.col("pos") + F.col("neg"))
-    ranked = prefix_sums(per_score, ["cutoff"], ["score"], {"_before": F.col("tv")}, bucket_key=F.col("score"))
+    ranked = prefix_sums(per_score, ["cutoff"], ["score"], {"_before": F.col("tv")}, bucket=F.floor(F.col("score") * 1000))
     mid = F.col("_before") + (F.col("tv") + 1) / 2.0
     ranks = ranked.groupBy("cutoff").agg(
         F.sum("pos").cast("double").alias("_P"), F.sum("neg").cast("double").alias("_N"),

@@ -41,7 +41,7 @@ def score_counts(scored: DataFrame) -> DataFrame:
     )
     desc = per.withColumn("_neg_score", -F.col("score"))
     cum = prefix_sums(
-        desc, [], ["_neg_score"], {"tp_before": F.col("pos"), "fp_before": F.col("neg")}, bucket_key=F.col("_neg_score")
+        desc, [], ["_neg_score"], {"tp_before": F.col("pos"), "fp_before": F.col("neg")}, bucket=F.floor(F.col("_neg_score") * 1000)
     ).drop("_neg_score")
     totals = per.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     j = cum.withColumn("_k", F.lit(1)).join(totals.withColumn("_k", F.lit(1)), "_k", "inner").drop("_k")
@@ -168,7 +168,7 @@ def class_report(scored: DataFrame, threshold: float = RISK_THRESHOLD) -> DataFr
 def high_risk_list(scored: DataFrame, threshold: float = RISK_THRESHOLD) -> DataFrame:
     """Persons with score ≥ threshold, ranked from 1 by score (ties by id), score rounded half-even to 4 places."""
     risky = scored.where(F.col("score") >= threshold).withColumn("_neg", -F.col("score"))
-    ranked = global_rank(risky, ["_neg", "customer_unique_id"], bucket_key=F.col("_neg"), out="risk_rank")
+    ranked = global_rank(risky, ["_neg", "customer_unique_id"], bucket=F.floor(F.col("_neg") * 1000), out="risk_rank")
     return ranked.select("risk_rank", "customer_unique_id", F.bround("score", 4).alias("score"))
 
 

@@ -52,17 +52,6 @@ def shap_linear(t) -> DataFrame:
     return j.select(PERSON, F.explode(cells).alias("x")).select(PERSON, "x.feature", "x.shap")
 
 
-def linear_base_value(t) -> float:
-    """intercept + Σ coefficient × background mean, the log-odds that the SHAP values start from."""
-    model, train, _ = logistic_fit(t)
-    lr = model.stages[-1]
-    scaler = PipelineModel(stages=model.stages[:-1])
-    means = scaler.transform(train).select(vector_to_array("features").alias("v")).agg(
-        *[F.avg(F.col("v")[i]) for i in range(len(RFM_FEATURES))]
-    ).collect()[0]
-    return float(lr.intercept) + sum(float(c) * float(m) for c, m in zip(lr.coefficients, means))
-
-
 # ---------------------------------------------------------------- trees
 
 

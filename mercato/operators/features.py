@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import epoch_micros, floor_days, frac_days, money, ratio, shift_days, ts_lit
+from mercato.functions.columns import day_number, floor_days, frac_days, money, ratio, shift_days, ts_lit
 from mercato.functions.ordering import prefix_sums, previous_values, top_k
 from mercato.operators.facts import PAYMENT_TYPES, order_item_summary, order_payment_summary, order_review_summary
 from mercato.operators.geo import customer_seller_distance, order_seller_distance
@@ -195,7 +195,7 @@ def order_history_features(t: Tables) -> DataFrame:
     pay = order_payment_summary(t).select("order_id", "payment_total")
     rev = order_review_summary(t).select("order_id", "mean_score")
     base = o.join(pay, "order_id", "left").join(rev, "order_id", "left")
-    key = epoch_micros(PURCHASE)
+    day = day_number(PURCHASE)
     sums = prefix_sums(
         base,
         [PERSON],
@@ -206,9 +206,9 @@ def order_history_features(t: Tables) -> DataFrame:
             "_score": F.coalesce(F.col("mean_score"), F.lit(0.0)),
             "_reviewed": F.col("mean_score").isNotNull().cast("long"),
         },
-        bucket_key=key,
+        bucket=day,
     )
-    prev = previous_values(sums, [PERSON], [PURCHASE, "order_id"], {"_prev_ts": F.col(PURCHASE)}, bucket_key=key)
+    prev = previous_values(sums, [PERSON], [PURCHASE, "order_id"], {"_prev_ts": F.col(PURCHASE)}, bucket=day)
     first = o.groupBy(PERSON).agg(F.min(PURCHASE).alias("_first"))
     j = prev.join(first, PERSON, "inner")
     return j.select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import epoch_micros, floor_days, frac_days, shift_days, ts_lit
+from mercato.functions.columns import day_number, floor_days, frac_days, shift_days, ts_lit
 from mercato.functions.ordering import prefix_sums, previous_values
 from mercato.operators.orders import DELIVERED, PURCHASE, with_buyer
 from mercato.sources.tables import Tables
@@ -164,16 +164,15 @@ def labelled_orders(t: Tables, gap_days: int = NEXT_ORDER_DAYS) -> DataFrame:
     so a very active person is still split across tasks.
     """
     o = ordered_orders(t)
-    rev = o.withColumn("_neg", -epoch_micros(PURCHASE))
     nxt = previous_values(
-        rev,
+        o,
         ["customer_unique_id"],
-        ["_neg", F.col("order_id").desc()],
+        [F.col(PURCHASE).desc_nulls_first(), F.col("order_id").desc()],
         {"next_ts": F.col(PURCHASE)},
-        bucket_key=F.col("_neg"),
+        bucket=-day_number(PURCHASE),
         last_key=F.struct(PURCHASE, "order_id"),
         last_is_min=True,
-    ).drop("_neg")
+    )
     j = nxt.withColumn("_latest", t.orders.agg(F.max(PURCHASE)).scalar())
     days = frac_days("next_ts", PURCHASE)
     churn = (
@@ -194,7 +193,7 @@ def temporal_ratio_split(t: Tables, ratio: float = TRAIN_RATIO) -> DataFrame:
 def ratio_split(df: DataFrame, ts_col: str, ratio: float, out: str = "split") -> DataFrame:
     """Mark rows 'train' before the value at 0-based sorted position ⌊n·ratio⌋ and 'test' from it on."""
     counts = df.groupBy(ts_col).agg(F.count(F.lit(1)).alias("_c"))
-    ranked = prefix_sums(counts, [], [ts_col], {"_b": F.col("_c")}, bucket_key=_numeric(df, ts_col))
+    ranked = prefix_sums(counts, [], [ts_col], {"_b": F.col("_c")}, bucket=day_number(ts_col))
     n = counts.agg(F.sum("_c").alias("_n"))
     k = F.floor(F.lit(ratio) * F.col("_n"))
     at = (
@@ -206,8 +205,3 @@ def ratio_split(df: DataFrame, ts_col: str, ratio: float, out: str = "split") ->
     j = df.withColumn("_k1", F.lit(1)).join(at, "_k1", "left")
     label = F.when(F.col("_split_at").isNull() | (F.col(ts_col) >= F.col("_split_at")), "test").otherwise("train")
     return j.withColumn(out, label).drop("_k1", "_split_at")
-
-
-def _numeric(df: DataFrame, c: str):
-    dtype = dict(df.dtypes)[c]
-    return epoch_micros(c) if dtype.startswith("timestamp") else F.col(c)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import ratio, shift_days, ts_lit
+from mercato.functions.columns import pearson, ratio, shift_days, ts_lit
 from mercato.functions.ordering import exact_percentiles
 from mercato.operators.features import (
     PERSON,
@@ -99,12 +99,11 @@ def correlation_report(df: DataFrame, features: tuple[str, ...], threshold: floa
     exceeds ``threshold``. All pairwise correlations come from one aggregate.
     """
     pairs = [(i, j) for i in range(len(features)) for j in range(i)]
-    agg = df.agg(*[F.corr(features[i], features[j]).alias(f"r_{i}_{j}") for i, j in pairs]) if pairs else None
+    agg = df.agg(*[pearson(features[i], features[j]).alias(f"r_{i}_{j}") for i, j in pairs]) if pairs else None
     rows = []
     for i, name in enumerate(features):
         rs = [F.abs(F.col(f"r_{i}_{j}")) for j in range(i)]
         best = F.greatest(*rs) if len(rs) > 1 else (rs[0] if rs else F.lit(None).cast("double"))
-        best = F.when(~F.isnan(best), best) if rs else best
         rows.append(F.struct(F.lit(name).alias("feature"), F.lit(i + 1).alias("position"), best.alias("max_abs_r")))
     base = agg if agg is not None else df.limit(1).select()
     out = base.select(F.explode(F.array(*rows)).alias("x")).select("x.feature", "x.position", "x.max_abs_r")

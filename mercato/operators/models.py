@@ -22,7 +22,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import epoch_micros
+from mercato.functions.columns import day_number
 from mercato.functions.ordering import global_rank
 from mercato.operators.evaluation import confusion_metrics, roc_curve_auc
 from mercato.operators.features import PERSON, rfm_lifetime
@@ -172,11 +172,6 @@ def model_store(t: Tables, path: str) -> DataFrame:
     return before.join(after, PERSON, "inner")
 
 
-def saved_feature_names(path: str) -> list[str]:
-    """Feature names, in order, of a pipeline saved by :func:`model_store`."""
-    return list(PipelineModel.load(path).stages[0].getInputCols())
-
-
 # ---------------------------------------------------------------- boosted trees
 
 
@@ -272,7 +267,7 @@ def expanding_folds(df: DataFrame, order_ts: str = "last_order", key: str = PERS
     validates [n − (k+1−i)·b, n − (k−i)·b) and trains on positions before
     n − (k+1−i)·b − g.
     """
-    ranked = global_rank(df, [order_ts, key], bucket_key=epoch_micros(order_ts), out="_pos").withColumn(
+    ranked = global_rank(df, [order_ts, key], bucket=day_number(order_ts), out="_pos").withColumn(
         "_pos", F.col("_pos") - 1
     ).persist()
     n = ranked.count()

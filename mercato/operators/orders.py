@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import calendar_days, floor_days, frac_days, month_label
+from mercato.functions.columns import calendar_days, floor_days, frac_days, month_label, parsed_timestamp
 from mercato.sources.tables import Tables
 
 DELIVERED = "delivered"
@@ -99,14 +99,14 @@ TIMESTAMP_SUFFIXES = ("_timestamp", "_date", "_at")
 def timestamp_normalize(orders_text: DataFrame) -> DataFrame:
     """Parse every text column named ``*_timestamp``, ``*_date`` or ``*_at``.
 
-    Text that does not parse becomes NULL (``try_to_timestamp``), and
+    Text that does not parse becomes NULL (see ``parsed_timestamp``), and
     ``purchase_date`` is the calendar date of the purchase. Other columns pass
     through unchanged.
     """
     out = []
     for name in orders_text.columns:
         if name.endswith(TIMESTAMP_SUFFIXES):
-            parsed = F.try_to_timestamp(F.trim(F.col(name)), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+            parsed = parsed_timestamp(F.trim(F.col(name)))
             out.append(parsed.alias(name))
         else:
             out.append(F.col(name))

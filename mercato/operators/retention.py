@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import epoch_micros, floor_days, month_number, ratio
+from mercato.functions.columns import day_number, floor_days, month_number, ratio
 from mercato.functions.ordering import exact_percentiles, previous_values
 from mercato.operators.facts import customer_summary, order_fact
 from mercato.operators.orders import (
@@ -15,6 +17,7 @@ from mercato.operators.orders import (
     DELIVERED_AT,
     PURCHASE,
     delivered_orders,
+    valid_orders,
     with_buyer,
 )
 from mercato.sources.tables import Tables
@@ -27,14 +30,15 @@ def _month_label(m: F.Column) -> F.Column:
     return F.format_string("%04d-%02d", ((m - 1) / 12).cast("int"), ((m - 1) % 12 + 1).cast("int"))
 
 
-def cohort_retention(t: Tables) -> DataFrame:
+def cohort_retention(t: Tables, orders: Callable[[Tables], DataFrame] = delivered_orders) -> DataFrame:
     """Active persons, cohort size and retention rate per (first-purchase month, age in months).
 
+    ``orders`` chooses which orders count as purchases.
     Orders are reduced to distinct (person, month) pairs first (combined
     map-side), so the per-person window that finds the cohort sees at most one
     row per month even for a very active person.
     """
-    d = with_buyer(delivered_orders(t).select("customer_id", PURCHASE), t)
+    d = with_buyer(orders(t).select("customer_id", PURCHASE), t)
     months = d.select("customer_unique_id", month_number(PURCHASE).alias("m")).distinct()
     person = Window.partitionBy("customer_unique_id")
     aged = months.withColumn("c", F.min("m").over(person)).withColumn("age", (F.col("m") - F.col("c")).cast("int"))
@@ -83,18 +87,33 @@ def cohort_retention_by_state(t: Tables) -> DataFrame:
     )
 
 
-def cohort_matrix(t: Tables, ages: tuple[int, ...] = MATRIX_AGES) -> DataFrame:
+def cohort_matrix(
+    t: Tables, ages: tuple[int, ...] = MATRIX_AGES, orders: Callable[[Tables], DataFrame] = delivered_orders
+) -> DataFrame:
     """Wide retention: one row per cohort, one column per age (NULL where nobody was active)."""
-    long = cohort_retention(t).where(F.col("age").isin(*ages))
+    long = cohort_retention(t, orders).where(F.col("age").isin(*ages))
     wide = long.groupBy("cohort_month").pivot("age", list(ages)).agg(F.first("retention_rate"))
-    cohorts = cohort_retention(t).select("cohort_month").distinct()
+    cohorts = cohort_retention(t, orders).select("cohort_month").distinct()
     wide = cohorts.join(wide, on="cohort_month", how="left")
     return wide.select("cohort_month", *[F.col(str(a)).cast("double").alias(f"age_{a}") for a in ages])
 
 
 def repeat_rate(t: Tables) -> DataFrame:
     """Repeat and one-time persons, repeat rate and mean first-to-last span of repeaters."""
-    s = customer_summary(t)
+    return repeat_rate_of(customer_summary(t))
+
+
+def valid_repeat_rate(t: Tables) -> DataFrame:
+    """As :func:`repeat_rate`, over all orders but canceled and unavailable ones."""
+    day = F.to_date(PURCHASE)
+    persons = with_buyer(valid_orders(t).select("order_id", "customer_id", PURCHASE), t).groupBy("customer_unique_id")
+    return repeat_rate_of(persons.agg(
+        F.min(day).alias("first_order_date"), F.max(day).alias("last_order_date"), (F.count(F.lit(1)) > 1).alias("is_repeat")
+    ))
+
+
+def repeat_rate_of(s: DataFrame) -> DataFrame:
+    """Repeat figures of persons with first_order_date, last_order_date and is_repeat."""
     span = F.datediff("last_order_date", "first_order_date")
     agg = s.agg(
         F.count(F.lit(1)).alias("customers"),
@@ -120,17 +139,6 @@ def cohort_clv(t: Tables) -> DataFrame:
     )
 
 
-def cohort_clv_approx(t: Tables, accuracy: int = 10_000) -> DataFrame:
-    """As :func:`cohort_clv` with sketch-based percentiles (rank error about n / accuracy)."""
-    s = customer_summary(t)
-    return s.groupBy("cohort_month").agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.avg("spend").alias("mean_spend"),
-        F.percentile_approx("spend", 0.5, accuracy).alias("median_spend"),
-        F.percentile_approx("spend", 0.9, accuracy).alias("p90_spend"),
-    )
-
-
 def _first_delivered(t: Tables) -> DataFrame:
     """Per person over order facts: first order's exact lateness, fact rows and spend."""
     f = order_fact(t).where(F.col("customer_unique_id").isNotNull())
@@ -195,7 +203,7 @@ def repurchase_intervals(t: Tables) -> DataFrame:
     """Distribution of floored days between consecutive delivered orders of a person."""
     d = with_buyer(delivered_orders(t).select("order_id", "customer_id", PURCHASE), t)
     prev = previous_values(
-        d, ["customer_unique_id"], [PURCHASE, "order_id"], {"prev_ts": F.col(PURCHASE)}, epoch_micros(PURCHASE)
+        d, ["customer_unique_id"], [PURCHASE, "order_id"], {"prev_ts": F.col(PURCHASE)}, day_number(PURCHASE)
     )
     gaps = prev.where(F.col("prev_ts").isNotNull()).select(
         "customer_unique_id", floor_days(PURCHASE, "prev_ts").alias("gap")

@@ -40,7 +40,7 @@ def level_scores(long: DataFrame, levels: int = SCORE_LEVELS) -> DataFrame:
     running count over values runs in the bucketed helper.
     """
     v = long.groupBy("measure", "_o").agg(F.count(F.lit(1)).alias("_c"))
-    ranked = prefix_sums(v, ["measure"], ["_o"], {"_worse": F.col("_c")}, bucket_key=F.col("_o"))
+    ranked = prefix_sums(v, ["measure"], ["_o"], {"_worse": F.col("_c")}, bucket=F.floor("_o"))
     totals = v.groupBy("measure").agg(F.sum("_c").alias("_n"))
     score = F.least(F.lit(levels), F.floor(F.lit(levels) * F.col("_worse") / F.col("_n")) + 1).cast("int")
     return ranked.join(totals, "measure", "inner").select("measure", "_o", score.alias("score"))

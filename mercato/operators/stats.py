@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import calendar_days, money, ratio
+from mercato.functions.columns import calendar_days, money, pearson, ratio
 from mercato.functions.ordering import prefix_sums
 from mercato.functions.stats import normal_two_sided_p, normal_upper_twice, t_two_sided, t_two_sided_p
 from mercato.operators.delivery import reviewed_order_groups
@@ -116,7 +116,7 @@ def mann_whitney(t: Tables) -> DataFrame:
     pooled = on_time.unionByName(late).groupBy("late_group", "score").agg(
         F.sum("n1v").alias("n1v"), F.sum("n2v").alias("n2v")
     ).withColumn("tv", F.col("n1v") + F.col("n2v"))
-    ranked = prefix_sums(pooled, ["late_group"], ["score"], {"_before": F.col("tv")}, bucket_key=F.col("score"))
+    ranked = prefix_sums(pooled, ["late_group"], ["score"], {"_before": F.col("tv")}, bucket=F.floor("score"))
     mid = F.col("_before") + (F.col("tv") + 1) / 2.0
     agg = ranked.groupBy("late_group").agg(
         F.sum("n1v").alias("n1"),
@@ -167,12 +167,9 @@ def delay_review_corr(t: Tables) -> DataFrame:
     j = e.join(latest_review(t).select("order_id", "review_score"), "order_id", "inner")
     agg = j.agg(
         F.count(F.lit(1)).alias("n"),
-        F.corr("delay_days", "review_score").alias("_r"),
-        F.stddev_pop("delay_days").alias("_sx"),
-        F.stddev_pop(F.col("review_score").cast("double")).alias("_sy"),
+        pearson("delay_days", "review_score").alias("r"),
     )
-    r = F.when((F.col("n") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0), F.col("_r"))
-    return agg.select("n", r.alias("r"))
+    return agg.select("n", "r")
 
 
 def _residual_corr(df: DataFrame, x: str, y: str, covs: tuple[str, str]) -> DataFrame:
@@ -206,7 +203,7 @@ def _residual_corr(df: DataFrame, x: str, y: str, covs: tuple[str, str]) -> Data
     j = df.withColumn("_k", F.lit(1)).join(coef, "_k", "inner")
     rx = F.col(x) - F.col("bxs") * F.col(s) - F.col("bxm") * F.col(m)
     ry = F.col(y) - F.col("bys") * F.col(s) - F.col("bym") * F.col(m)
-    return j.agg(F.count(F.lit(1)).alias("n"), F.corr(rx, ry).alias("r"))
+    return j.agg(F.count(F.lit(1)).alias("n"), pearson(rx, ry).alias("r"))
 
 
 def partial_corr_numeric(t: Tables, min_rows: int = 10) -> DataFrame:

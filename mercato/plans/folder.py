@@ -66,11 +66,13 @@ def category_translate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_fact(spark: SparkSession, folder: str) -> DataFrame:
-    return facts.order_fact(tables(spark, folder))
+    """The fact table, written and read back."""
+    return files.stored(facts.order_fact(tables(spark, folder)), output_dir(spark, "order_fact"))
 
 
 def item_fact(spark: SparkSession, folder: str) -> DataFrame:
-    return facts.item_fact(tables(spark, folder))
+    """The fact table, written and read back."""
+    return files.stored(facts.item_fact(tables(spark, folder)), output_dir(spark, "item_fact"))
 
 
 def order_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,10 +124,6 @@ def cohort_clv(spark: SparkSession, folder: str) -> DataFrame:
     return retention.cohort_clv(tables(spark, folder))
 
 
-def cohort_clv_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return retention.cohort_clv_approx(tables(spark, folder))
-
-
 def repeat_by_first_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return retention.repeat_by_first_delivery(tables(spark, folder))
 
@@ -339,14 +337,12 @@ def order_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return features.order_feature_matrix(tables(spark, folder))
 
 
-# Revenue concentration.
-def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    return revenue.revenue_concentration(tables(spark, folder))
-
-
 # Data quality and audits.
 def dq_timestamps(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.dq_timestamps(tables(spark, folder))
+    """The checks' figures; the offending orders themselves are written as a table of their own."""
+    t = tables(spark, folder)
+    files.stored(quality.purchase_after_delivery(t), output_dir(spark, "purchase_after_delivery"))
+    return quality.dq_timestamps(t)
 
 
 def dq_amounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -505,10 +501,6 @@ def expanding_cv(spark: SparkSession, folder: str) -> DataFrame:
     return models.expanding_cv(tables(spark, folder))
 
 
-def random_search(spark: SparkSession, folder: str) -> DataFrame:
-    return models.random_search(tables(spark, folder))
-
-
 def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return models.model_leaderboard(tables(spark, folder))
 

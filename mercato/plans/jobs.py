@@ -30,6 +30,7 @@ from mercato.operators import (
     revenue,
     stats,
 )
+from mercato.operators.orders import valid_orders
 from mercato.sources.tables import Tables, load_tables
 
 
@@ -127,9 +128,9 @@ def insight_direct_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     return _write_all(spark, out, t, {
         "dataset_catalog": quality.dataset_catalog,
         "latest_review": facts.latest_review,
-        "repeat_rate": retention.repeat_rate,
-        "cohort_retention": retention.cohort_retention,
-        "cohort_matrix": retention.cohort_matrix,
+        "repeat_rate": retention.valid_repeat_rate,
+        "cohort_retention": lambda t: retention.cohort_retention(t, orders=valid_orders),
+        "cohort_matrix": lambda t: retention.cohort_matrix(t, orders=valid_orders),
         "delivery_kpis_exact": delivery.delivery_kpis_exact,
         "delivery_by_state": delivery.delivery_by_state,
         "delay_top_categories": delivery.delay_top_categories,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,12 +45,3 @@ def output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's outputs below the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/mercato-out/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python file APIs can use the path."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

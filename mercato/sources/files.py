@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from mercato.functions.columns import parsed_timestamp
 from mercato.sources.tables import SCHEMAS, TABLE_NAMES
 
-TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 CSV_TIMESTAMP_WRITE = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
@@ -47,7 +47,7 @@ def csv_header(spark: SparkSession, path: str, encoding: str = UTF8) -> list[str
 def _typed(col: str, dtype: T.DataType):
     c = F.col(f"`{col}`")
     if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        return F.try_to_timestamp(c, F.lit(TIMESTAMP_TEXT)).cast("timestamp_ntz").alias(col)
+        return parsed_timestamp(c, fraction=True).alias(col)
     if isinstance(dtype, T.StringType):
         return c.alias(col)
     return F.expr(f"try_cast(`{col}` AS {dtype.simpleString()})").alias(col)
@@ -144,6 +144,12 @@ def write_table(df: DataFrame, path: str) -> str:
     return path
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_written_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a table written by :func:`write_table` with its declared schema."""
     low = path.lower().rstrip("/")

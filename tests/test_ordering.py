@@ -1,29 +1,19 @@
-"""The bucketed global-order helpers agree with a plain sort, including a hot group."""
+"""The global-order helpers agree with a plain sort, including a hot group."""
 
 import random
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
-from mercato.functions import ordering
 from mercato.functions.ordering import exact_percentiles, global_rank, prefix_sums, previous_values
 
 
-@pytest.fixture(autouse=True, params=["plain windows", "buckets"])
-def path(request, monkeypatch):
-    """Run every test through both the single-task path and the bucketed path."""
-    if request.param == "buckets":
-        monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", 0)
-    return request.param
-
-
 def make(spark, n=3000, seed=7):
     rng = random.Random(seed)
     rows = []
     for i in range(n):
-        # One group holds about a third of all rows; values repeat, and some are NULL.
-        g = "hot" if rng.random() < 0.34 else f"g{rng.randint(0, 20)}"
+        # One group holds about a third of all rows; values repeat, and some values and groups are NULL.
+        g = "hot" if rng.random() < 0.34 else rng.choice([None, *(f"g{k}" for k in range(20))])
         v = None if rng.random() < 0.02 else float(rng.randint(-50, 500)) / 4
         rows.append((i, g, v))
     return spark.createDataFrame(rows, "id long, g string, v double"), rows
@@ -41,9 +31,9 @@ def test_exact_percentiles_match_numpy(spark):
 def test_prefix_sums_and_rank(spark):
     df, rows = make(spark)
     df = df.where("v IS NOT NULL")
-    res = prefix_sums(df, ["g"], ["v", "id"], {"n_before": F.lit(1), "v_before": F.col("v")}, bucket_key=F.col("v")).collect()
+    res = prefix_sums(df, ["g"], ["v", "id"], {"n_before": F.lit(1), "v_before": F.col("v")}, bucket=F.floor(F.col("v") / 10)).collect()
     by = {}
-    for r in sorted((r for r in rows if r[2] is not None), key=lambda r: (r[1], r[2], r[0])):
+    for r in sorted((r for r in rows if r[2] is not None), key=lambda r: (r[1] or "", r[2], r[0])):
         by.setdefault(r[1], []).append(r)
     expected = {}
     for g, lst in by.items():
@@ -54,7 +44,7 @@ def test_prefix_sums_and_rank(spark):
     for r in res:
         k, acc = expected[r["id"]]
         assert r["n_before"] == k and abs(r["v_before"] - acc) < 1e-9
-    ranked = {r["id"]: r["rank"] for r in global_rank(df, ["v", "id"], bucket_key=F.col("v")).collect()}
+    ranked = {r["id"]: r["rank"] for r in global_rank(df, ["v", "id"], bucket=F.floor(F.col("v") / 10)).collect()}
     order = sorted((r for r in rows if r[2] is not None), key=lambda r: (r[2], r[0]))
     assert all(ranked[r[0]] == i + 1 for i, r in enumerate(order))
 
@@ -62,9 +52,9 @@ def test_prefix_sums_and_rank(spark):
 def test_previous_values(spark):
     df, rows = make(spark)
     df = df.where("v IS NOT NULL")
-    res = {r["id"]: r["prev_id"] for r in previous_values(df, ["g"], ["v", "id"], {"prev_id": F.col("id")}, bucket_key=F.col("v")).collect()}
+    res = {r["id"]: r["prev_id"] for r in previous_values(df, ["g"], ["v", "id"], {"prev_id": F.col("id")}, bucket=F.floor(F.col("v") / 10)).collect()}
     by = {}
-    for r in sorted((r for r in rows if r[2] is not None), key=lambda r: (r[1], r[2], r[0])):
+    for r in sorted((r for r in rows if r[2] is not None), key=lambda r: (r[1] or "", r[2], r[0])):
         by.setdefault(r[1], []).append(r[0])
     for lst in by.values():
         assert res[lst[0]] is None
