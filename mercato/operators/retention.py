@@ -87,6 +87,15 @@ def cohort_retention_by_state(t: Tables) -> DataFrame:
     )
 
 
+def valid_cohort_retention(t: Tables) -> DataFrame:
+    """As :func:`cohort_retention`, over all dated orders but canceled and unavailable ones."""
+    return cohort_retention(t, orders=dated_valid_orders)
+
+
+def dated_valid_orders(t: Tables) -> DataFrame:
+    return valid_orders(t).where(F.col(PURCHASE).isNotNull())
+
+
 def cohort_matrix(
     t: Tables, ages: tuple[int, ...] = MATRIX_AGES, orders: Callable[[Tables], DataFrame] = delivered_orders
 ) -> DataFrame:

@@ -116,6 +116,14 @@ def cohort_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return retention.cohort_matrix(tables(spark, folder))
 
 
+def valid_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.valid_repeat_rate(tables(spark, folder))
+
+
+def valid_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.valid_cohort_retention(tables(spark, folder))
+
+
 def repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
     return retention.repeat_rate(tables(spark, folder))
 

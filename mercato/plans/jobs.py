@@ -30,7 +30,6 @@ from mercato.operators import (
     revenue,
     stats,
 )
-from mercato.operators.orders import valid_orders
 from mercato.sources.tables import Tables, load_tables
 
 
@@ -123,14 +122,14 @@ def insight_fact_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
 
 def insight_direct_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Repeat rate, cohorts, delivery by state, reviews by delay, revenue by month, category and state."""
+    """Repeat rate and cohorts of valid orders, delivery by state, reviews by delay, revenue by month, category and state."""
     t = load_tables(spark, folder)
     return _write_all(spark, out, t, {
         "dataset_catalog": quality.dataset_catalog,
         "latest_review": facts.latest_review,
-        "repeat_rate": retention.valid_repeat_rate,
-        "cohort_retention": lambda t: retention.cohort_retention(t, orders=valid_orders),
-        "cohort_matrix": lambda t: retention.cohort_matrix(t, orders=valid_orders),
+        "valid_repeat_rate": retention.valid_repeat_rate,
+        "valid_cohort_retention": retention.valid_cohort_retention,
+        "valid_cohort_matrix": lambda t: retention.cohort_matrix(t, orders=retention.dated_valid_orders),
         "delivery_kpis_exact": delivery.delivery_kpis_exact,
         "delivery_by_state": delivery.delivery_by_state,
         "delay_top_categories": delivery.delay_top_categories,
