@@ -4,16 +4,20 @@ A string of ``length`` bytes is represented by the smallest hash among its short
 shard wherever they stand. Neighbouring strings with the same smallest gram form one segment. Segments whose gram has one place in the corpus
 hold nothing repeated and are dropped; of equal segments two copies are enough. The rest is sorted in suffix arrays, and neighbours with a
 common prefix of ``length`` bytes are repeated strings.
+
+A phrase shorter than ``length`` that many documents share gives one gram a different segment in each of them. The segments of such a
+crowded gram are not sorted together but compared string by string: equal strings have equal digests, which spread over all tasks.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
@@ -22,6 +26,8 @@ from mercato.llm.work import partitions, written
 
 #: Gram length as a power of two, and the most strings in one segment.
 GRAM_DOUBLINGS, MOST_STRINGS = 5, 1024
+#: Strings of crowded grams that a task compares at a time.
+STRINGS_PER_BATCH = 200_000
 _BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256).astype(np.uint64)
 _FACTOR = 0x9E3779B97F4A7C15
 
@@ -79,8 +85,11 @@ def _long_texts(docs: DataFrame, length: int) -> DataFrame:
     return docs.where(F.octet_length("text") >= length).select(*owner(), F.col("text").cast("binary").alias("text"))
 
 
-def shared_grams(docs: DataFrame, length: int) -> DataFrame:
-    """Grams that are the smallest of some string at two or more places, in one document or several."""
+def shared_grams(docs: DataFrame, length: int, most_places: int) -> DataFrame:
+    """Grams that are the smallest of some string at two or more places, in one document or several.
+
+    Those with more than ``most_places`` are marked as ``crowded``.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,7 +98,7 @@ def shared_grams(docs: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], ["gram"])
 
     places = _long_texts(docs, length).select("text").mapInArrow(scan, "gram long")
-    return places.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    return places.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram", (F.col("n") > most_places).alias("crowded"))
 
 
 def _segments(docs: DataFrame, length: int) -> DataFrame:
@@ -117,26 +126,59 @@ def _segments(docs: DataFrame, length: int) -> DataFrame:
 def _search(rows: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """Runs of repeated strings in each distinct segment, from suffix arrays over about ``shard_bytes``.
 
-    All segments of a gram are sorted together.
+    All segments of a gram are sorted together, but for crowded grams. Of theirs, a task compares those it has. A string found once there
+    gives a row with its ``digest``, and one found more often a single row without a place, however common it is.
     """
-    names = ["gram", "content", "first", "last"]
+    names = ["gram", "content", "first", "last", "copies", "digest"]
+    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
+
+    def table(columns: list[list]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+
+    def add_runs(columns: list[list], gram: int, content: int, starts: np.ndarray) -> None:
+        if len(starts):
+            cuts = np.flatnonzero(np.diff(starts) > 1)
+            for a, b in zip(starts[np.append(0, cuts + 1)].tolist(), starts[np.append(cuts, -1)].tolist()):
+                for column, value in zip(columns, (gram, content, a, b, None, None)):
+                    column.append(value)
+
+    def compared(segments: list[tuple[int, int, int, list[bytes]]]) -> pa.RecordBatch:
+        times, columns = Counter(), [[], [], [], [], [], []]
+        for _, _, copies, digests in segments:
+            for _ in range(copies):
+                times.update(digests)
+        for gram, content, _, digests in segments:
+            again = np.fromiter((times[d] > 1 for d in digests), bool, len(digests))
+            add_runs(columns, gram, content, np.flatnonzero(again))
+            once = np.flatnonzero(~again).tolist()
+            n = len(once)
+            for column, values in zip(columns, ([gram] * n, [content] * n, once, once, [1] * n, [digests[i] for i in once])):
+                column.extend(values)
+        common = [d for d, n in times.items() if n > 1]
+        for column, values in zip(columns, (*[[None] * len(common)] * 4, [2] * len(common), common)):
+            column.extend(values)
+        return table(columns)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, contents, texts, size = [], [], [], 0
+        segments, strings = [], 0
 
         def found() -> pa.RecordBatch:
-            columns = [[], [], [], []]
+            columns = [[], [], [], [], [], []]
             for gram, content, starts in zip(grams, contents, repeated_starts(texts, length)):
-                if len(starts):
-                    cuts = np.flatnonzero(np.diff(starts) > 1)
-                    for a, b in zip(starts[np.append(0, cuts + 1)].tolist(), starts[np.append(cuts, -1)].tolist()):
-                        for column, value in zip(columns, (gram, content, a, b)):
-                            column.append(value)
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+                add_runs(columns, gram, content, starts)
+            return table(columns)
 
         for batch in batches:
-            for gram, content, copies, text in zip(*(batch.column(i).to_pylist() for i in range(4))):
+            for gram, content, copies, crowded, text in zip(*(batch.column(i).to_pylist() for i in range(5))):
+                if crowded:
+                    digests = [xxhash.xxh3_128_digest(text[i : i + length]) for i in range(len(text) - length + 1)]
+                    segments.append((gram, content, copies, digests))
+                    strings += len(digests)
+                    if strings >= STRINGS_PER_BATCH:
+                        yield compared(segments)
+                        segments, strings = [], 0
+                    continue
                 if size >= shard_bytes and gram != grams[-1]:
                     yield found()
                     grams, contents, texts, size = [], [], [], 0
@@ -147,9 +189,20 @@ def _search(rows: DataFrame, length: int, shard_bytes: int) -> DataFrame:
                     size += len(text)
         if texts:
             yield found()
+        if segments:
+            yield compared(segments)
+
+    spread = F.when(F.col("crowded"), F.col("content"))
+    grouped = rows.repartition(partitions(rows.sparkSession), "gram", spread).sortWithinPartitions("gram", "content")
+    return grouped.mapInArrow(search, "gram long, content long, first int, last int, copies int, digest binary")
+
 
-    grouped = rows.repartition(partitions(rows.sparkSession), "gram").sortWithinPartitions("gram", "content")
-    return grouped.mapInArrow(search, "gram long, content long, first int, last int").distinct()
+def _repeated_strings(strings: DataFrame) -> DataFrame:
+    """Runs of neighbouring strings whose digest occurs more than once; rows without a place only count."""
+    repeated = strings.groupBy("digest").agg(F.sum("copies").alias("n")).where("n > 1").select("digest")
+    nth = F.dense_rank().over(Window.partitionBy("gram", "content").orderBy("first"))
+    runs = strings.where("gram is not null").join(repeated, "digest").select("gram", "content", "first", "last", (F.col("first") - nth).alias("run"))
+    return runs.groupBy("gram", "content", "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
 
 
 def repeated_spans(docs: DataFrame, length: int = 200, shard_bytes: int = 1 << 20) -> DataFrame:
@@ -157,22 +210,25 @@ def repeated_spans(docs: DataFrame, length: int = 200, shard_bytes: int = 1 << 2
 
     Spans of one document may overlap and come in any order. Documents without any are absent.
     """
-    shared = written(shared_grams(docs, length), "shared-grams")
+    shared = written(shared_grams(docs, length, shard_bytes // (2 * length)), "shared-grams")
     places = written(_segments(docs, length).join(shared, "gram"), "shared-segments")
     distinct = places.groupBy("gram", "content").agg(
         F.least(F.count(F.lit(1)), F.lit(2)).cast("int").alias("copies"),
+        F.first("crowded").alias("crowded"),
         F.min(F.struct("owner", "check", "start", "strings")).alias("place"),
     )
     by_owner = distinct.groupBy("place.owner", "place.check").agg(
-        F.collect_list(F.struct("gram", "content", "copies", "place.start", "place.strings")).alias("wanted")
+        F.collect_list(F.struct("gram", "content", "copies", "crowded", "place.start", "place.strings")).alias("wanted")
     )
     cut = F.substring("text", F.col("w.start") + 1, F.col("w.strings") + length - 1)
     rows = (
         _long_texts(docs, length).join(by_owner, ["owner", "check"])
         .select("text", F.explode("wanted").alias("w"))
-        .select("w.gram", "w.content", "w.copies", cut.alias("text"))
+        .select("w.gram", "w.content", "w.copies", "w.crowded", cut.alias("text"))
     )
-    runs = written(_search(rows, length, shard_bytes), "repeated-runs")
+    found = written(_search(rows, length, shard_bytes), "repeated-runs")
+    runs = found.where("digest is null").select("gram", "content", "first", "last").distinct()
+    runs = runs.union(_repeated_strings(found.where("digest is not null")))
     span = F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + length).alias("end"))
     return places.join(runs, ["gram", "content"]).groupBy("owner", "check").agg(F.collect_set(span).alias("spans"))
 

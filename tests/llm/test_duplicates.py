@@ -89,3 +89,26 @@ def test_repeated_text_is_removed_everywhere(spark, odd_docs):
     found = suffix_dedup.remove_repeats(docs, 200).select("kept", "n_bytes", "n_removed", "n_spans").collect()
     assert sorted((bytes(r[0]), *r[1:]) for r in found) == sorted(want)
     assert suffix_dedup.remove_repeats(docs.limit(0), 200).count() == 0
+
+
+def test_short_header_of_many_documents_is_not_sorted_in_one_task(spark, monkeypatch):
+    """Made-up texts: all share a header under 200 bytes, and some go on alike."""
+    rng = random.Random(9)
+    prose = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    header, tails = prose(150), [prose(300) for _ in range(500)]
+    texts = [prose(rng.randint(0, 90)) + header + tail for tail in tails + [t[: rng.randint(40, 120)] + prose(200) for t in tails[:60]]]
+    texts += [texts[0], header + tails[1] + header + tails[1]]
+    limit, sort = 1 << 14, suffixes.repeated_starts
+
+    def bounded(texts, length):
+        assert sum(map(len, texts)) <= 2 * limit
+        return sort(texts, length)
+
+    monkeypatch.setattr(suffix_dedup, "repeated_starts", bounded)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    seen = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
+    want = {n: {i + k for i in range(len(t) - 199) if seen[t[i : i + 200]] > 1 for k in range(200)} for n, t in enumerate(texts)}
+    ids = docs.select("doc_id", *suffix_dedup.owner())
+    found = suffix_dedup.repeated_spans(docs, 200, shard_bytes=limit).join(ids, ["owner", "check"]).collect()
+    got = {r["doc_id"]: {i for s in r["spans"] for i in range(s["first"], s["end"])} for r in found}
+    assert got == {n: places for n, places in want.items() if places} and len(got) > 60
