@@ -1,8 +1,8 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
-Documents with equal texts are linked. Each starts in a shard chosen by its hash and then moves, with its copies there, to the shard
-that holds most of its copies, as far as that shard's quota allows. At the end, rows over a shard's quota, unlinked ones
-first, fill the shards that have too few.
+Documents with equal texts are linked. Each starts in a shard chosen by its hash. A group of them then moves as a whole to the shard that
+holds most of its copies among those with room for all of it. Groups larger than a shard come after these and fill one shard
+after the other. At the end, rows over a shard's quota, unlinked ones first, fill the shards that have too few.
 """
 
 from __future__ import annotations
@@ -13,28 +13,50 @@ from pyspark.sql import functions as F
 from mercato.llm.work import partitions, with_rank, written
 
 
-def propagate(cells: DataFrame, shards: int, quota: float, rounds: int) -> DataFrame:
-    """Move cells, the copies of one text that started in one shard, towards the shard with most copies.
+#: Lots into which the groups of about one size that aim at one shard are drawn.
+LOTS = 64
 
-    ``cells`` has link, origin, shard and rows. In a round, a shard takes in only as large a share of those who want to come as it has room
-    for, chosen by hash. A round is a join of cells with their text's largest shard, and only sums per shard reach the
-    driver. It ends when nobody moves.
+
+def propagate(groups: DataFrame, room: list[int], rounds: int) -> DataFrame:
+    """link, held and ``shard`` of the groups that found a shard with room for all their copies; ``room`` shrinks by them.
+
+    ``groups`` has link, copies and ``held``, the copies that started in each shard. In a round, every shard takes in lots of groups, large
+    ones first, as long as they fit; the others choose again by the room that is left. Only sums per lot reach the
+    driver.
     """
+    settled = groups.where("false").select("link", "held", F.lit(0).alias("shard"))
     for turn in range(rounds):
-        held = cells.groupBy("link", "shard").agg(F.sum("rows").alias("n"))
-        best = held.groupBy("link").agg(F.max(F.struct("n", F.xxhash64("link", "shard"), "shard"))["shard"].alias("target"))
-        wishes = written(cells.join(best, "link"), "shard-wishes")
-        moving = F.col("shard") != F.col("target")
-        coming = {r[0]: r[1] for r in wishes.where(moving).groupBy("target").agg(F.sum("rows")).collect()}
-        if not coming:
-            break
-        staying = {r[0]: r[1] for r in wishes.where(~moving).groupBy("shard").agg(F.sum("rows")).collect()}
-        share = [max(0.0, min(1.0, (quota - staying.get(s, 0)) / coming.get(s, 1))) for s in range(shards)]
-        chance = F.array(*map(F.lit, share))[F.col("target")]
-        lucky = F.pmod(F.xxhash64("link", "origin", F.lit(turn)), F.lit(1 << 30)) < chance * (1 << 30)
-        shard = F.when(moving & lucky, F.col("target")).otherwise(F.col("shard"))
-        cells = written(wishes.select("link", "origin", shard.alias("shard"), "rows"), "shard-cells")
-    return cells
+        choices = [
+            F.when(F.col("copies") <= n, F.struct(F.col("held")[s].alias("n"), F.xxhash64("link", F.lit(s)).alias("tie"), F.lit(s).alias("shard")))
+            for s, n in enumerate(room)
+        ]
+        drawn = F.floor(F.log2("copies")) * LOTS + F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(LOTS))
+        wishes = groups.select("link", "copies", "held", F.array_max(F.array(*choices))["shard"].alias("shard")).where("shard is not null")
+        wishes = written(wishes.withColumn("lot", drawn * len(room) + F.col("shard")), "shard-wishes")
+        lots = wishes.groupBy("lot", "shard").agg(F.sum("copies").alias("n")).collect()
+        admitted = []
+        for lot, shard, n in sorted(lots, reverse=True):
+            if n <= room[shard]:
+                room[shard] -= n
+                admitted.append(lot)
+        if len(admitted) == len(lots):
+            return settled.union(wishes.select("link", "held", "shard"))
+        settled = settled.union(wishes.where(F.col("lot").isin(admitted)).select("link", "held", "shard"))
+        groups = wishes.where(~F.col("lot").isin(admitted))
+    return settled
+
+
+def fill(large: list[tuple[int, list[int]]], room: list[int]) -> dict[int, list[int]]:
+    """For each group too large for one shard, the shard to which its copies from each first shard go."""
+    places = {}
+    for link, held in large:
+        shard, places[link] = room.index(max(room)), []
+        for n in held:
+            if room[shard] <= 0:
+                shard = room.index(max(room))
+            places[link].append(shard)
+            room[shard] -= n
+    return places
 
 
 def assign_shards(docs: DataFrame, shards: int = 8, rounds: int = 5) -> DataFrame:
@@ -57,18 +79,24 @@ def assign_shards(docs: DataFrame, shards: int = 8, rounds: int = 5) -> DataFram
     )
     total = rows.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    cells = rows.groupBy("link", "origin").agg(F.count(F.lit(1)).alias("rows"))
-    copies = cells.groupBy("link").agg(F.sum("rows").alias("copies")).where("copies > 1").select("link")
-    linked = written(cells.join(copies, "link").select("link", "origin", F.col("origin").alias("shard"), "rows"), "shard-cells")
-    placed = propagate(linked, shards, total / shards, rounds).select("link", "origin", "shard")
+    held = [F.count(F.when(F.col("origin") == s, 1)) for s in range(shards)]
+    groups = rows.groupBy("link").agg(F.count(F.lit(1)).alias("copies"), F.array(*held).alias("held")).where("copies > 1")
+    groups, room = written(groups, "shard-groups"), list(quotas)
+    fits = F.col("copies") <= max(quotas)
+    whole = propagate(groups.where(fits), room, rounds).select("link", "shard", F.posexplode("held").alias("origin", "n"))
+    large = groups.where(~fits).orderBy(F.desc("copies"), "link").select("link", "held").collect()
+    spread_out = F.lit(None).cast("int")
+    for link, places in fill(large, room).items():
+        spread_out = F.when(F.col("link") == link, F.array(*map(F.lit, places))[F.col("origin")]).otherwise(spread_out)
+    order = F.when(F.col("shard").isNotNull(), 0).when(spread_out.isNotNull(), 1).otherwise(2)
     rows = written(
-        rows.join(placed, ["link", "origin"], "left").select(
-            "doc_id", "size", "text_crc32", "link", F.coalesce("shard", "origin").alias("shard"), F.col("shard").isNull().alias("alone")
+        rows.join(whole.where("n > 0").drop("n"), ["link", "origin"], "left").select(
+            "doc_id", "size", "text_crc32", "link", F.coalesce("shard", spread_out, "origin").alias("shard"), order.alias("order")
         ),
         "shard-rows",
     )
     spread = 4 * partitions(docs.sparkSession)
-    bucket = (F.col("alone").cast("long") * 16 + F.pmod("link", F.lit(16))) * spread + F.pmod(F.xxhash64("doc_id"), F.lit(spread))
+    bucket = (F.col("order").cast("long") * 16 + F.pmod("link", F.lit(16))) * spread + F.pmod(F.xxhash64("doc_id"), F.lit(spread))
     ranked = with_rank(rows, ["shard"], bucket, [F.col("link"), F.col("doc_id")], "rank")
     return _even_out(ranked, quotas, {r[0]: r[1] for r in rows.groupBy("shard").count().collect()})
 

@@ -137,3 +137,13 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, odd_docs):
     odd = sharding.assign_shards(odd_docs, 8).collect()
     assert len(odd) == odd_docs.count() and max(Counter(r["shard"] for r in odd).values()) == 2
     assert sharding.assign_shards(odd_docs.limit(0), 8).count() == 0
+
+
+def test_groups_stay_whole_beside_a_text_with_a_third_of_all_rows(spark):
+    texts = ["hot"] * 2000 + [f"text {i // 3}" for i in range(3000)] + [f"large {i // 250}" for i in range(500)] + [f"alone {i}" for i in range(500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    places = defaultdict(set)
+    for r in sharding.assign_shards(docs, 8).collect():
+        places[texts[r["doc_id"]]].add(r["shard"])
+    assert [text for text, shards in places.items() if text != "hot" and len(shards) > 1] == []
+    assert len(places["hot"]) < 8
