@@ -1,8 +1,8 @@
 """Quality rules: word statistics, and how far a text's histograms lie from those of its language.
 
 Two histograms describe a text: bytes by character class, and its common words against all others. The reference
-of a language is the mean histogram of all documents in it. A text that is long enough is dropped if the
-Jensen-Shannon distance to its reference is too large.
+of a language is the mean histogram of all documents in it. A text is dropped if the Jensen-Shannon distance to
+its reference is too large for its length.
 """
 
 from __future__ import annotations
@@ -121,14 +121,14 @@ def judge(
     max_character_distance: float = 0.15,
     max_word_distance: float = 0.27,
     min_words: int = 10,
-    min_words_to_compare: int = 100,
+    words_for_full_limits: int = 100,
     max_repeat_percent: int = 20,
 ) -> DataFrame:
     """Statistics, distances and verdict of every document.
 
     ``base_failed`` marks texts that are short or repeat themselves; they take no part in the references.
-    Histograms of texts under ``min_words_to_compare`` words vary too much to be held against them. Null and empty texts
-    fail. Repeated rows are judged alike. Texts without any common word share a reference of their own, so that
+    Histograms of short texts vary by chance, in proportion to one over the square root of their length, so the allowed distances widen
+    like that below ``words_for_full_limits`` words. Null and empty texts fail. Repeated rows are judged alike. Texts without any common word share a reference of their own, so that
     a language missing from ``COMMON_WORDS`` is measured by itself.
     """
     failed = (F.col("n_words") < min_words) | (
@@ -159,10 +159,11 @@ def judge(
                 [*names, "character_distance", "word_distance"],
             )
 
-    close = (F.col("character_distance") <= max_character_distance) & (
-        F.col("word_distance") <= max_word_distance
+    widened = F.sqrt(F.lit(words_for_full_limits) / F.least(F.greatest("n_words", F.lit(1)), F.lit(words_for_full_limits)))
+    close = (F.col("character_distance") <= max_character_distance * widened) & (
+        F.col("word_distance") <= max_word_distance * widened
     )
     fields = [f"{n} {t}" for n, t in rows.dtypes if n not in ("characters", "common")]
     return rows.mapInArrow(
         compare, ", ".join([*fields, "character_distance double", "word_distance double"])
-    ).withColumn("kept", ~F.col("base_failed") & ((F.col("n_words") < min_words_to_compare) | close))
+    ).withColumn("kept", ~F.col("base_failed") & close)

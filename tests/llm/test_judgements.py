@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from mercato.llm import decontaminate, language, quality_model, quality_rules, sharding
+from tests.conftest import data_root
 
 
 def test_gradients_match_finite_differences():
@@ -77,6 +78,13 @@ def test_quality_verdicts_follow_labels(spark, sf001, odd_docs):
         assert operator(odd_docs.limit(0)).count() == 0
 
 
+def test_short_texts_are_judged_too(spark):
+    docs, labels = (spark.read.parquet(f"{data_root()}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    rows = quality_rules.judge(docs).where("not base_failed and n_words < 100").join(labels, "doc_id").collect()
+    kept = {q: [r["kept"] for r in rows if r["quality"] == q] for q in (0, 1)}
+    assert np.mean(kept[1]) > 0.95 and np.mean(kept[0]) < 0.3
+
+
 def test_labeller_accuracies_are_recovered():
     rng = np.random.default_rng(3)
     truth, right = rng.random(40_000) < 0.7, np.array([[0.9, 0.8], [0.7, 0.95], [0.8, 0.6], [0.85, 0.9]])
