@@ -93,13 +93,14 @@ class ByteConvNet:
 
 
 def train(labelled: DataFrame, texts_per_language: int = 1500, window: int = 256, steps: int = 600) -> ByteConvNet | None:
-    """Fit on one window from each of about ``texts_per_language`` texts of every language.
+    """Fit on one window from each of about ``texts_per_language`` different texts of every language.
 
     ``labelled`` has ``text`` and ``lang``; rows where either is null, or the text is empty, are left out. Texts are chosen by
     their hash, and so is the place of the window. Without any labelled text there is no model.
     """
     usable = labelled.where("length(text) > 0 and lang is not null").select("text", "lang")
-    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().orderBy("lang").collect()}
+    different = usable.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    counts = {r["lang"]: r["count"] for r in different.groupBy("lang").count().orderBy("lang").collect()}
     if not counts:
         return None
     chance = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, texts_per_language / n))])
@@ -107,7 +108,8 @@ def train(labelled: DataFrame, texts_per_language: int = 1500, window: int = 256
     start = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.lit(1), range_))
     chosen = (
         usable.where(F.pmod(draw, F.lit(1 << 30)) < chance[F.col("lang")] * (1 << 30))
-        .select("lang", F.substring("text", start, F.lit(window)).alias("piece"))
+        .select("lang", F.substring("text", start, F.lit(window)).alias("piece"), draw.alias("draw"))
+        .distinct()
         .orderBy("piece", "lang")
         .limit(2 * texts_per_language * len(counts))
         .collect()

@@ -109,7 +109,7 @@ def fit_linear(features: list[np.ndarray], targets: np.ndarray, rounds: int = 20
 def score_quality(docs: DataFrame, sample: int = 6000, min_score: float = 0.5) -> DataFrame:
     """doc_id, ``readable`` and ``civil`` probabilities, their smaller one as ``score``, and ``kept``.
 
-    All documents vote; the linear model is fitted on the ``sample`` of them with the smallest hashes. Null and empty texts
+    All documents vote; the linear model is fitted on the ``sample`` of different word lists with the smallest hashes. Null and empty texts
     count as texts without words, which the labellers call bad. Repeated rows score alike. An empty table gives no rows.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -123,7 +123,10 @@ def score_quality(docs: DataFrame, sample: int = 6000, min_score: float = 0.5) -
 
     fields = f"doc_id {kind}, readable array<int>, civil array<int>, features array<int>"
     rows = written(docs.select("doc_id", "text").mapInArrow(vote, fields), "quality-votes")
-    chosen = rows.orderBy(F.xxhash64("features"), "features").limit(sample).collect()
+    hashes = rows.select(F.xxhash64("features").alias("hash")).distinct().orderBy("hash").limit(sample)
+    largest = hashes.agg(F.max("hash")).first()[0]
+    drawn = rows.where(F.xxhash64("features") <= F.lit(largest)).groupBy("features").agg(F.min(F.struct(*CONCEPTS)).alias("votes"))
+    chosen = drawn.select("features", "votes.*").orderBy(F.xxhash64("features"), "features").limit(sample).collect()
     if not chosen:
         return rows.select("doc_id", *(F.lit(None).cast("double").alias(c) for c in (*CONCEPTS, "score")), F.lit(None).cast("boolean").alias("kept"))
     models = []

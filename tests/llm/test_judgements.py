@@ -155,3 +155,15 @@ def test_groups_stay_whole_beside_a_text_with_a_third_of_all_rows(spark):
         places[texts[r["doc_id"]]].add(r["shard"])
     assert [text for text, shards in places.items() if text != "hot" and len(shards) > 1] == []
     assert len(places["hot"]) < 8
+
+
+def test_copies_do_not_crowd_out_other_texts_from_the_samples(spark, monkeypatch):
+    texts = [f"the word{i} of the sea{i} is on land{i}" for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts * 20 + texts[:1] * 4000)), "doc_id long, text string")
+    seen, fit = [], quality_model.fit_linear
+    monkeypatch.setattr(quality_model, "fit_linear", lambda features, targets: seen.append(features) or fit(features, targets))
+    assert quality_model.score_quality(docs, sample=30).count() == docs.count()
+    assert [len({tuple(f) for f in features}) for features in seen] == [30, 30]
+    monkeypatch.setattr(language.ByteConvNet, "fit", lambda net, rows, labels, steps: rows)
+    rows = language.train(docs.selectExpr("text", "'en' as lang"), texts_per_language=20)
+    assert 10 <= len(rows) == len({r.tobytes() for r in rows}) <= 30
