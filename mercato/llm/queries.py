@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from mercato.llm import (
     decontaminate,
+    exact_dedup,
+    filter_audit,
     language,
     packing,
     quality_model,
@@ -18,6 +20,7 @@ from mercato.llm import (
     suffix_dedup,
     token_files,
     warc,
+    whitening,
 )
 
 
@@ -98,3 +101,41 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which row stays of every group of identical texts: the one with the largest doc_id."""
+    found = exact_dedup.mark_copies(_table(spark, folder, "documents"), carry=["doc_id"])
+    return found.select("document.doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+WHITENED_SCHEMA = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding along up to 32 whitened components, on a grid of 1/64 so that its distance to the mean is exact."""
+    grid = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    vectors = whitening.usable(_table(spark, folder, "embeddings")).select("vec_id", grid.alias("x"))
+    model = whitening.fit(vectors, components=32, column="x")
+    if model is None or not len(model.variances):
+        return spark.createDataFrame([], WHITENED_SCHEMA)
+    sums = vectors.agg(*[F.sum(F.col("x")[i]) for i in range(len(model.mean))]).first()
+    offsets = F.zip_with("x", F.array(*[F.lit(s).cast("long") for s in sums]), lambda x, s: model.rows * x - s)
+    deviation = F.aggregate(offsets, F.lit(0).cast("long"), lambda total, d: total + d * d)
+    found = whitening.whiten(vectors.withColumn("deviation", deviation), model, column="x")
+    explained = F.array(*[F.lit(float(v / model.total)) for v in model.variances])
+    return found.select("row.*", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.rows).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        explained[F.col("place")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Effect of five text filters at every step of all their orders, per source."""
+    counts = filter_audit.count_failures(spark, f"{folder}/documents.parquet", _table(spark, folder, "labels"))
+    return filter_audit.audit_orders(counts)
