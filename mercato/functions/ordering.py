@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.columns import col
+from mercato.session import output_dir, stored
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,6 +67,17 @@ def global_rank(
     return ranked.withColumn(out, (F.col("_before") + 1).cast("long")).drop("_before")
 
 
+def range_rank(df: DataFrame, order_cols: Sequence[Column | str], out: str = "rank") -> DataFrame:
+    """1-based row number over the whole table, whose rows are range-partitioned by their order and written first.
+
+    Each range is a bucket of its own. Spark cuts the ranges by the data, so their number follows the cluster's shuffle
+    partitions and not the values, and many rows with one score are still spread over tasks by the columns after it.
+    """
+    placed = df.repartitionByRange(*map(col, order_cols)).withColumn("_range", F.spark_partition_id())
+    placed = stored(placed, output_dir(df.sparkSession, "ranges"))
+    return global_rank(placed, order_cols, bucket=F.col("_range"), out=out).drop("_range")
+
+
 def previous_values(
     df: DataFrame,
     group_cols: Sequence[str],

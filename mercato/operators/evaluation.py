@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.columns import ratio
-from mercato.functions.ordering import global_rank, prefix_sums
+from mercato.functions.ordering import prefix_sums, range_rank
 from mercato.operators.features import rfm_lifetime
 from mercato.operators.labels import TEST_CUTOFF, churn_labels_delivered
 from mercato.sources.tables import Tables
@@ -168,7 +168,7 @@ def class_report(scored: DataFrame, threshold: float = RISK_THRESHOLD) -> DataFr
 def high_risk_list(scored: DataFrame, threshold: float = RISK_THRESHOLD) -> DataFrame:
     """Persons with score ≥ threshold, ranked from 1 by score (ties by id), score rounded half-even to 4 places."""
     risky = scored.where(F.col("score") >= threshold).withColumn("_neg", -F.col("score"))
-    ranked = global_rank(risky, ["_neg", "customer_unique_id"], bucket=F.floor(F.col("_neg") * 1000), out="risk_rank")
+    ranked = range_rank(risky, ["_neg", "customer_unique_id"], out="risk_rank")
     return ranked.select("risk_rank", "customer_unique_id", F.bround("score", 4).alias("score"))
 
 

@@ -34,22 +34,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # ---------------------------------------------------------------- linear
 
 
-def shap_linear(t) -> DataFrame:
-    """Per test person and RFM feature: coefficient × (scaled value − training mean of the scaled feature)."""
-    model, train, test = logistic_fit(t)
-    lr = model.stages[-1]
-    coef = [float(c) for c in lr.coefficients]
+def linear_values(model: PipelineModel, background: DataFrame, rows: DataFrame, features: tuple[str, ...]) -> DataFrame:
+    """Per person and feature: coefficient × (scaled value − background mean of the scaled feature)."""
+    coefficients = [float(c) for c in model.stages[-1].coefficients]
     scaler = PipelineModel(stages=model.stages[:-1])
-    bg = scaler.transform(train).select(vector_to_array("features").alias("v")).agg(
-        *[F.avg(F.col("v")[i]).alias(f"m{i}") for i in range(len(RFM_FEATURES))]
-    ).withColumn("_k", F.lit(1))
-    scored = scaler.transform(test).select(PERSON, vector_to_array("features").alias("v")).withColumn("_k", F.lit(1))
-    j = scored.join(bg, "_k", "inner")
+    means = scaler.transform(background).select(vector_to_array("features").alias("v")).agg(
+        F.array(*[F.avg(F.col("v")[i]) for i in range(len(features))])
+    )
+    scored = scaler.transform(rows).select(PERSON, vector_to_array("features").alias("v")).withColumn("mean", means.scalar())
     cells = F.array(*[
-        F.struct(F.lit(f).alias("feature"), (F.lit(coef[i]) * (F.col("v")[i] - F.col(f"m{i}"))).alias("shap"))
-        for i, f in enumerate(RFM_FEATURES)
+        F.struct(F.lit(f).alias("feature"), (F.lit(coefficients[i]) * (F.col("v")[i] - F.col("mean")[i])).alias("shap"))
+        for i, f in enumerate(features)
     ])
-    return j.select(PERSON, F.explode(cells).alias("x")).select(PERSON, "x.feature", "x.shap")
+    return scored.select(PERSON, F.explode(cells).alias("x")).select(PERSON, "x.feature", "x.shap")
+
+
+def shap_linear(t) -> DataFrame:
+    """The contributions of each RFM feature to the logistic churn score of every test person, in log-odds."""
+    model, train, test = logistic_fit(t)
+    return linear_values(model, train, test, RFM_FEATURES)
 
 
 # ---------------------------------------------------------------- trees

@@ -134,9 +134,9 @@ def order_payment_summary(t: Tables) -> DataFrame:
     )
 
 
-def _negated_micros(c: str) -> F.Column:
-    """Microseconds from ``c`` to the epoch, so that larger times sort first."""
-    return F.timestamp_diff("MICROSECOND", F.col(c), ts_lit("1970-01-01 00:00:00"))
+def _time_before_epoch(c: str) -> F.Column:
+    """The interval from ``c`` to the epoch, so that larger times sort first in every session time zone."""
+    return ts_lit("1970-01-01 00:00:00") - F.col(c)
 
 
 @reusable
@@ -149,7 +149,7 @@ def latest_review(t: Tables) -> DataFrame:
     r = t.reviews
     key = F.struct(
         F.col("review_answer_timestamp").isNotNull().alias("k1"),
-        _negated_micros("review_answer_timestamp").alias("k2"),
+        _time_before_epoch("review_answer_timestamp").alias("k2"),
         F.col("review_id").alias("k3"),
         F.col("review_score").alias("score"),
         F.col("review_answer_timestamp").alias("answer"),

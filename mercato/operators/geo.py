@@ -41,9 +41,15 @@ def _centroid(t: Tables, prefix: str) -> DataFrame:
     )
 
 
-def customer_geocode(t: Tables) -> DataFrame:
-    """One coordinate pair per person: the centroid of their smallest customer_id with a centroid."""
-    b = t.buyers.select("customer_id", "customer_unique_id", F.col("customer_zip_code_prefix").alias("c_zip"))
+def customer_geocode(t: Tables, cutoff: str | None = None) -> DataFrame:
+    """One coordinate pair per person: the centroid of their smallest customer_id with a centroid.
+
+    With a ``cutoff``, only addresses of orders bought until then count.
+    """
+    buyers = t.buyers
+    if cutoff is not None:
+        buyers = buyers.join(t.orders.where(F.col(PURCHASE) <= ts_lit(cutoff)).select("customer_id"), "customer_id", "left_semi")
+    b = buyers.select("customer_id", "customer_unique_id", F.col("customer_zip_code_prefix").alias("c_zip"))
     j = b.join(_centroid(t, "c"), on="c_zip", how="left")
     missing = F.col("c_lat").isNull()
     best = j.groupBy("customer_unique_id").agg(

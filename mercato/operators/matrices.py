@@ -12,26 +12,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import pearson, ratio, shift_days, ts_lit
+from mercato.functions.columns import floor_days, money, pearson, ratio, shift_days, ts_lit
 from mercato.functions.ordering import exact_percentiles
 from mercato.operators.features import (
     PERSON,
     delivery_features,
     payment_type_vocabulary,
     payment_value_features,
-    review_diversity_features,
     rfm_lifetime,
     rfm_window,
     velocity_features,
 )
-from mercato.operators.geo import customer_geocode, customer_seller_distance
+from mercato.operators.geo import DEFAULT_DISTANCE_KM, customer_geocode, customer_seller_distance
 from mercato.operators.labels import OBSERVATION_DAYS, TRAIN_CUTOFF, WINDOW_CUTOFF, churn_labels_any, churn_labels_delivered
 from mercato.operators.orders import DELIVERED_AT, ESTIMATE, PURCHASE, with_buyer
 from mercato.sources.tables import Tables
 
 PRUNE_THRESHOLD = 0.95
-TEST_SHARE = 0.2
-SPLIT_SEED = 42
 
 # Lifetime features, in the order that decides which of two correlated columns is kept.
 LIFETIME_BASE = (
@@ -42,10 +39,11 @@ LIFETIME_BASE = (
 
 @dataclass(frozen=True)
 class Matrix:
-    """A labelled feature table: key, features (in order) and the label column."""
+    """A labelled feature table: key, features (in order), what training fills gaps with, and the label column."""
 
     frame: DataFrame
     features: tuple[str, ...]
+    fills: dict[str, float]
     label: str = "churn"
     key: str = PERSON
 
@@ -56,40 +54,65 @@ def payment_vocabulary(t: Tables, cutoff: str) -> list[str]:
     return payment_type_vocabulary(t.payments.join(o, "order_id", "left_semi"))
 
 
-def lifetime_feature_matrix(t: Tables, cutoff: str = TRAIN_CUTOFF, vocabulary: list[str] | None = None) -> Matrix:
-    """Labelled cohort at ``cutoff`` joined to every lifetime feature, with defaults for gaps.
+def lifetime_features(t: Tables, cutoff: str, payment_types: list[str]) -> DataFrame:
+    """Every lifetime feature of all persons with an order up to ``cutoff``; NULL where a person has no such rows.
 
-    Counts and ratios default to 0, category diversity to 1, review score to
-    4 and instalments to 1. The payment-type vocabulary is fitted here unless
-    one (from training) is given.
+    Payments and reviews are reduced to order grain, so that the orders are joined to their buyers once and one aggregate per
+    person gives all features but the number of categories and the distance.
     """
-    vocab = vocabulary if vocabulary is not None else payment_vocabulary(t, cutoff)
-    lab = churn_labels_delivered(t, cutoff).select(PERSON, "churn", "last_order")
-    rfm = rfm_lifetime(t, cutoff)
-    vel = velocity_features(t, cutoff)
-    o = with_buyer(t.orders.where(F.col(PURCHASE) <= ts_lit(cutoff)), t)
-    late = o.groupBy(PERSON).agg(
-        F.avg(F.when(F.col(DELIVERED_AT) > F.col(ESTIMATE), 1.0).otherwise(0.0)).alias("late_ratio")
+    c = ts_lit(cutoff)
+    times = (PURCHASE, DELIVERED_AT, ESTIMATE)
+    o = with_buyer(t.orders.where(F.col(PURCHASE) <= c).select("order_id", "customer_id", *times), t)
+    types = {f"pay_{v}": F.count_if(F.col("payment_type") == v) for v in payment_types}
+    paid = t.payments.groupBy("order_id").agg(
+        F.sum("payment_value").alias("_paid"),
+        F.count(F.lit(1)).alias("_payments"),
+        F.sum("payment_installments").alias("_installments"),
+        *[count.alias(name) for name, count in types.items()],
     )
-    div = review_diversity_features(t, cutoff)
-    pay_rows = t.payments.join(o.select("order_id", PERSON), "order_id", "inner")
-    inst = pay_rows.groupBy(PERSON).agg(
-        F.avg("payment_installments").alias("mean_installments"),
-        *[ratio(F.count_if(F.col("payment_type") == v), F.count(F.lit(1))).alias(f"pay_{v}") for v in vocab],
+    reviewed = t.reviews.groupBy("order_id").agg(F.sum("review_score").alias("_scores"), F.count(F.lit(1)).alias("_reviews"))
+    late = F.coalesce(F.col(DELIVERED_AT) > F.col(ESTIMATE), F.lit(False)).cast("double")
+    g = o.join(paid, "order_id", "left").join(reviewed, "order_id", "left").groupBy(PERSON).agg(
+        floor_days(c, F.max(PURCHASE)).alias("recency_days"),
+        F.count(F.lit(1)).alias("frequency"),
+        F.coalesce(money(F.sum("_paid")), F.lit(0.0)).alias("monetary"),
+        F.count_if(F.col(PURCHASE) >= shift_days(c, -30)).alias("orders_30d"),
+        F.count_if(F.col(PURCHASE) >= shift_days(c, -60)).alias("orders_60d"),
+        F.avg(late).alias("late_ratio"),
+        ratio(F.sum("_scores"), F.sum("_reviews")).alias("mean_review"),
+        ratio(F.sum("_installments"), F.sum("_payments")).alias("mean_installments"),
+        *[ratio(F.sum(name), F.sum("_payments")).alias(name) for name in types],
     )
-    dist = customer_seller_distance(t, cutoff).select(PERSON, "distance_km")
-    j = lab
-    for part in (rfm, vel, late, div, inst, dist):
-        j = j.join(part, PERSON, "left")
-    pay_cols = [f"pay_{v}" for v in vocab]
-    j = (
-        j.fillna(0, subset=["recency_days", "frequency", "monetary", "orders_30d", "orders_60d", "late_ratio", "log_recency", "mean_order_value", *pay_cols])
-        .fillna(1, subset=["categories", "mean_installments"])
-        .fillna(4.0, subset=["mean_review"])
+    category = F.coalesce(F.col("product_category_name"), F.lit("unknown"))
+    lines = t.items.select("order_id", "product_id").join(t.products.select("product_id", "product_category_name"), "product_id", "left")
+    bought = o.select("order_id", PERSON).join(lines, "order_id").groupBy(PERSON).agg(F.countDistinct(category).alias("categories"))
+    km = customer_seller_distance(t, cutoff).where(~F.col("imputed")).select(PERSON, "distance_km")
+    out = g.join(bought, PERSON, "left").join(km, PERSON, "left").withColumns(
+        {"log_recency": F.log1p("recency_days"), "mean_order_value": ratio(F.col("monetary"), F.col("frequency"))}
     )
-    cols = (*LIFETIME_BASE, *pay_cols, "distance_km")
-    frame = j.select(PERSON, "last_order", *[F.col(c).cast("double").alias(c) for c in cols], F.col("churn").cast("int"))
-    return Matrix(frame, tuple(cols))
+    return out.select(PERSON, *[F.col(f).cast("double").alias(f) for f in (*LIFETIME_BASE, *types, "distance_km")])
+
+
+LIFETIME_FILLS = {"categories": 1.0, "mean_review": 4.0, "mean_installments": 1.0}
+
+
+def lifetime_feature_matrix(t: Tables, cutoff: str = TRAIN_CUTOFF, like: Matrix | None = None) -> Matrix:
+    """Labelled cohort at ``cutoff`` joined to every lifetime feature, with defaults for gaps.
+
+    Shares default to 0, category diversity and instalments to 1, and the review score to 4. The payment types and the mean
+    distance, the default for a missing one (600 km if no person has any), are fitted on this cohort unless a training
+    matrix is given whose values then hold here too.
+    """
+    types = payment_vocabulary(t, cutoff) if like is None else [f[len("pay_"):] for f in like.features if f.startswith("pay_")]
+    labels = churn_labels_delivered(t, cutoff).select(PERSON, "last_order", "churn")
+    raw = labels.join(lifetime_features(t, cutoff, types), PERSON, "left")
+    features = (*LIFETIME_BASE, *[f"pay_{v}" for v in types], "distance_km")
+    if like is None:
+        km = labels.join(customer_seller_distance(t, cutoff).where(~F.col("imputed")), PERSON).agg(F.avg("distance_km")).first()[0]
+        fills = dict.fromkeys(features, 0.0) | LIFETIME_FILLS | {"distance_km": DEFAULT_DISTANCE_KM if km is None else km}
+    else:
+        fills = like.fills
+    return Matrix(raw.fillna(fills).select(PERSON, "last_order", *features, F.col("churn").cast("int")), features, fills)
 
 
 def correlation_report(df: DataFrame, features: tuple[str, ...], threshold: float = PRUNE_THRESHOLD) -> DataFrame:
@@ -126,71 +149,45 @@ def correlation_prune(t: Tables, cutoff: str = TRAIN_CUTOFF) -> DataFrame:
     return correlation_report(df, RFM_PRUNE_FEATURES)
 
 
-def holdout_flag(key: str = PERSON, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> F.Column:
-    """A deterministic, hash-based test-part flag: the same person always lands in the same part."""
-    bucket = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(10_000))
-    return bucket < int(test_share * 10_000)
-
-
-WINDOW_MEDIAN_FALLBACKS = {"recency_days": None, "mean_delivery_days": 12.0, "mean_delay_days": 0.0, "mean_installments": 1.0, "mean_review": 5.0}
+WINDOW_MEDIANS = {"recency_days": 0.0, "mean_delivery_days": 12.0, "mean_delay_days": 0.0, "mean_installments": 1.0, "mean_review": 5.0}
 WINDOW_ZERO = ("monetary", "mean_order_value", "late_rate", "cancel_rate", "share_credit_card", "share_boleto", "share_voucher", "share_debit_card")
 WINDOW_ONE = ("frequency", "categories")
 WINDOW_MEAN = ("lat", "lng")
+WINDOW_FEATURES = (*WINDOW_MEDIANS, *WINDOW_ZERO, *WINDOW_ONE, *WINDOW_MEAN, "missing_review", "missing_delivery")
 
 
 def window_features_raw(t: Tables, cutoff: str = WINDOW_CUTOFF, obs_days: int = OBSERVATION_DAYS) -> DataFrame:
-    """Window cohort with its raw features (NULL where a person has no such rows) and a test-part flag."""
+    """Window cohort with its label and raw features (NULL where a person has no such rows)."""
     lab = churn_labels_any(t, cutoff).select(PERSON, "churn")
-    rfm = rfm_window(t, cutoff)
-    dlv = delivery_features(t, cutoff)
-    pay = payment_value_features(t, cutoff)
     c = ts_lit(cutoff)
-    o = with_buyer(t.orders.where((F.col(PURCHASE) >= shift_days(c, -obs_days)) & (F.col(PURCHASE) <= c)), t)
-    rv = o.select("order_id", PERSON).join(t.reviews.select("order_id", "review_score"), "order_id", "inner").groupBy(PERSON).agg(
-        F.avg("review_score").alias("mean_review")
-    )
-    lines = o.select("order_id", PERSON).join(t.items.select("order_id", "product_id"), "order_id", "inner").join(
+    o = with_buyer(t.orders.where((F.col(PURCHASE) >= shift_days(c, -obs_days)) & (F.col(PURCHASE) <= c)), t).select("order_id", PERSON)
+    rv = o.join(t.reviews.select("order_id", "review_score"), "order_id").groupBy(PERSON).agg(F.avg("review_score").alias("mean_review"))
+    lines = o.join(t.items.select("order_id", "product_id"), "order_id").join(
         t.products.select("product_id", "product_category_name"), "product_id", "left"
     )
     div = lines.where(F.col("product_category_name").isNotNull()).groupBy(PERSON).agg(
         F.countDistinct("product_category_name").alias("categories")
     )
-    geo = customer_geocode(t)
     j = lab
-    for part in (rfm, dlv, pay, rv, div, geo):
+    for part in (rfm_window(t, cutoff), delivery_features(t, cutoff), payment_value_features(t, cutoff), rv, div, customer_geocode(t, cutoff)):
         j = j.join(part, PERSON, "left")
-    return j.withColumn("is_test", holdout_flag()).withColumn(
-        "missing_review", F.col("mean_review").isNull().cast("double")
-    ).withColumn("missing_delivery", F.col("mean_delivery_days").isNull().cast("double"))
-
+    j = j.withColumns({
+        "missing_review": F.col("mean_review").isNull(), "missing_delivery": F.col("mean_delivery_days").isNull(),
+    })
+    return j.select(PERSON, *[F.col(f).cast("double").alias(f) for f in WINDOW_FEATURES], F.col("churn").cast("int"))
 
-def window_feature_matrix(t: Tables, cutoff: str = WINDOW_CUTOFF) -> Matrix:
-    """Window cohort features with missing flags, train-fitted medians and means, and defaults.
 
-    Medians are exact (percentile over the training part) and fall back to
-    fixed values when the training part has none; coordinates take the
-    training mean; rates and money default to 0, frequency and diversity to 1.
-    """
-    raw = window_features_raw(t, cutoff)
-    train = raw.where(~F.col("is_test"))
-    med_cols = list(WINDOW_MEDIAN_FALLBACKS)
-    fitted = train.agg(*[F.avg(c).alias(f"_mean_{c}") for c in WINDOW_MEAN]).withColumn("_k", F.lit(1))
-    # All medians in one pass: unpivot to (feature, value) and take exact percentiles per feature.
-    cells = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in med_cols])
+def window_fills(train: DataFrame) -> dict[str, float]:
+    """What stands for a missing feature: exact medians and mean coordinates of the training rows, else fixed values."""
+    cells = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in WINDOW_MEDIANS])
     long = train.select(F.explode(cells).alias("x")).select("x.feature", "x.value")
-    med = exact_percentiles(long, ["feature"], "value", {"median": 0.5})
-    wide = med.agg(*[F.max(F.when(F.col("feature") == c, F.col("median"))).alias(f"_med_{c}") for c in med_cols])
-    fitted = fitted.join(wide.withColumn("_k", F.lit(1)), "_k", "left")
-    j = raw.withColumn("_k", F.lit(1)).join(fitted, "_k", "inner")
-    out = []
-    for c in med_cols:
-        fb = WINDOW_MEDIAN_FALLBACKS[c]
-        fill = F.col(f"_med_{c}") if fb is None else F.coalesce(F.col(f"_med_{c}"), F.lit(fb))
-        out.append(F.coalesce(F.col(c).cast("double"), fill).alias(c))
-    out += [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in WINDOW_ZERO]
-    out += [F.coalesce(F.col(c).cast("double"), F.lit(1.0)).alias(c) for c in WINDOW_ONE]
-    out += [F.coalesce(F.col(c), F.col(f"_mean_{c}")).alias(c) for c in WINDOW_MEAN]
-    feats = (*med_cols, *WINDOW_ZERO, *WINDOW_ONE, *WINDOW_MEAN, "missing_review", "missing_delivery")
-    frame = j.select(PERSON, "is_test", *out, "missing_review", "missing_delivery", F.col("churn").cast("int"))
-    return Matrix(frame, feats)
+    medians = {r["feature"]: r["median"] for r in exact_percentiles(long, ["feature"], "value", {"median": 0.5}).collect()}
+    means = train.agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in WINDOW_MEAN]).first().asDict()
+    return WINDOW_MEDIANS | medians | dict.fromkeys(WINDOW_ZERO, 0.0) | dict.fromkeys(WINDOW_ONE, 1.0) | means
+
 
+def window_feature_matrix(t: Tables, cutoff: str = WINDOW_CUTOFF, fills: dict[str, float] | None = None) -> Matrix:
+    """Window cohort at ``cutoff`` with missing flags; gaps take ``fills``, by default those of the cohort at the training cutoff."""
+    if fills is None:
+        fills = window_fills(window_features_raw(t, TRAIN_CUTOFF))
+    return Matrix(window_features_raw(t, cutoff).fillna(fills), WINDOW_FEATURES, fills)

@@ -12,29 +12,33 @@ import json
 import math
 import random
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import ElementwiseProduct, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import day_number
-from mercato.functions.ordering import global_rank
+from mercato.functions.ordering import range_rank
 from mercato.operators.evaluation import confusion_metrics, roc_curve_auc
 from mercato.operators.features import PERSON, rfm_lifetime
-from mercato.operators.labels import TEST_CUTOFF, TRAIN_CUTOFF, churn_labels_delivered
-from mercato.operators.matrices import Matrix, kept_features, lifetime_feature_matrix, window_feature_matrix
+from mercato.operators.labels import TEST_CUTOFF, TRAIN_CUTOFF, WINDOW_CUTOFF, churn_labels_delivered
+from mercato.operators.matrices import (
+    Matrix,
+    kept_features,
+    lifetime_feature_matrix,
+    window_feature_matrix,
+    window_features_raw,
+    window_fills,
+)
+from mercato.session import output_dir, stored
 from mercato.sources.tables import Tables
 
 RFM_FEATURES = ("recency_days", "frequency", "monetary")
 POSITIVE_WEIGHT = 1.25
-# Training rows per partition: iterative fits pay a scheduling cost per task and iteration,
-# so small training tables are packed into few partitions while large ones keep their spread.
-ROWS_PER_TRAIN_PARTITION = 250_000
 CV_FOLDS = 3
 SEED = 42
 
@@ -65,25 +69,13 @@ def class_weights(t: Tables) -> DataFrame:
     )
 
 
-def with_weights(df: DataFrame, label: str = "churn", balanced: bool = True, positive: float = POSITIVE_WEIGHT) -> tuple[DataFrame, float]:
-    """Add a ``weight`` column (balanced, or ``positive`` for class 1 and 1 for class 0) and return Σw."""
-    counts = class_counts(df, label)
+def class_weight(counts: dict[int, int], label: str = "churn") -> Column:
+    """The balanced weight n / (2·count) of a row's class."""
     n = sum(counts.values())
-    if balanced:
-        w = {k: n / (2.0 * c) for k, c in counts.items()}
-    else:
-        w = {k: (positive if k == 1 else 1.0) for k in counts}
-    expr = F.lit(1.0)
-    for k, v in w.items():
-        expr = F.when(F.col(label) == k, F.lit(v)).otherwise(expr)
-    total = sum(w[k] * counts[k] for k in counts)
-    return _sized(df.withColumn("weight", expr), n), total
-
-
-def _sized(df: DataFrame, n_rows: int) -> DataFrame:
-    """Coalesce a training table to about ``ROWS_PER_TRAIN_PARTITION`` rows per partition (never more partitions)."""
-    target = max(1, -(-n_rows // ROWS_PER_TRAIN_PARTITION))
-    return df.coalesce(target) if target < df.rdd.getNumPartitions() else df
+    weight = F.lit(1.0)
+    for k, c in counts.items():
+        weight = F.when(F.col(label) == k, n / (2.0 * c)).otherwise(weight)
+    return weight
 
 
 # ---------------------------------------------------------------- scaling and logistic regression
@@ -118,15 +110,17 @@ def fit_logistic(train: DataFrame, features: tuple[str, ...], c: float = 1.0, ma
     Minimises Σ wᵢ·logloss + ‖β‖² / (2C) with an unpenalised intercept: MLlib
     averages the weighted loss, so its ``regParam`` is 1 / (C·Σw).
     """
-    weighted, total = with_weights(train, label, balanced=True)
-    weighted = weighted.withColumn("label", F.col(label).cast("double")).persist()
-    n = weighted.count()
+    train = train.select(*features, label).persist()
+    counts = class_counts(train, label)
+    n = sum(counts.values())
+    # The balanced weights of all rows add up to n.
     lr = LogisticRegression(
-        featuresCol="features", labelCol="label", weightCol="weight", regParam=1.0 / (c * total),
+        featuresCol="features", labelCol="label", weightCol="weight", regParam=1.0 / (c * n),
         elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-10,
     )
+    weighted = train.withColumns({"weight": class_weight(counts, label), "label": F.col(label).cast("double")})
     model = Pipeline(stages=[*scaling_stages(features, n), lr]).fit(weighted)
-    weighted.unpersist()
+    train.unpersist()
     return model
 
 
@@ -190,8 +184,8 @@ class BoostParams:
 def fit_boosted(train: DataFrame, features: tuple[str, ...], params: BoostParams = BoostParams(),
                 positive_weight: float = POSITIVE_WEIGHT, label: str = "churn") -> PipelineModel:
     """Boosted trees with a fixed positive-class weight."""
-    weighted, _ = with_weights(train, label, balanced=False, positive=positive_weight)
-    weighted = weighted.withColumn("label", F.col(label).cast("double")).persist()
+    weight = F.when(F.col(label) == 1, float(positive_weight)).otherwise(1.0)
+    weighted = train.select(*features, F.col(label).cast("double").alias("label"), weight.alias("weight")).persist()
     # With a checkpoint folder on the context, the boosting state is checkpointed every ten trees, so a
     # lost executor replays at most ten trees of lineage.
     gbt = GBTClassifier(
@@ -213,16 +207,18 @@ class BoostedFit:
     test: Matrix
 
 
-def boosted_fit(t: Tables, params: BoostParams = BoostParams()) -> BoostedFit:
-    """Boosted churn model on the lifetime matrix: vocabulary and pruning fitted on the training cohort."""
+def lifetime_cohorts(t: Tables) -> tuple[Matrix, Matrix]:
+    """The written lifetime matrices of the train and test cohorts, both with the fills of the training one."""
     train = lifetime_feature_matrix(t, TRAIN_CUTOFF)
-    vocab = [c[len("pay_"):] for c in train.features if c.startswith("pay_")]
-    test = lifetime_feature_matrix(t, TEST_CUTOFF, vocabulary=vocab)
-    frame = train.frame.persist()
-    kept = kept_features(frame, train.features)
-    model = fit_boosted(frame, kept, params)
-    frame.unpersist()
-    return BoostedFit(model, kept, train, test)
+    test = lifetime_feature_matrix(t, TEST_CUTOFF, like=train)
+    return tuple(replace(m, frame=stored(m.frame, output_dir(t.spark, "cohort-features"))) for m in (train, test))
+
+
+def boosted_fit(t: Tables, params: BoostParams = BoostParams()) -> BoostedFit:
+    """Boosted churn model on the lifetime matrix: vocabulary, fills and pruning fitted on the training cohort."""
+    train, test = lifetime_cohorts(t)
+    kept = kept_features(train.frame, train.features)
+    return BoostedFit(fit_boosted(train.frame, kept, params), kept, train, test)
 
 
 def boosted_churn(t: Tables) -> DataFrame:
@@ -267,9 +263,7 @@ def expanding_folds(df: DataFrame, order_ts: str = "last_order", key: str = PERS
     validates [n − (k+1−i)·b, n − (k−i)·b) and trains on positions before
     n − (k+1−i)·b − g.
     """
-    ranked = global_rank(df, [order_ts, key], bucket=day_number(order_ts), out="_pos").withColumn(
-        "_pos", F.col("_pos") - 1
-    ).persist()
+    ranked = range_rank(df, [order_ts, key], out="_pos").withColumn("_pos", F.col("_pos") - 1).persist()
     n = ranked.count()
     b = n // (k + 1)
     g = max(min_gap, int(math.floor(gap_share * n)))
@@ -369,6 +363,66 @@ def random_search(t: Tables, draws: int = 20, models: tuple[str, ...] = ("logist
     return t.spark.createDataFrame(data, "model string, draw int, params string, mean_auc double, is_best boolean")
 
 
+# ---------------------------------------------------------------- tuning by successive halving
+
+
+@dataclass(frozen=True)
+class Candidate:
+    """One model with its settings; ``auc`` is its last one on the validation rows, ``trees`` what it was fitted with."""
+
+    name: str
+    model: str
+    params: dict
+    trees: int = 0
+    auc: float | None = None
+
+
+def drawn_candidates(boosted: int = 9, logistic: int = 3, seed: int = SEED) -> list[Candidate]:
+    rng = random.Random(seed)
+    plan = [("boosted", boosted), ("logistic", logistic)]
+    return [Candidate(f"{m}_{i:02d}", m, draw_params(m, rng)) for m, n in plan for i in range(1, n + 1)]
+
+
+def fit_candidate(c: Candidate, train: DataFrame, features: tuple[str, ...], trees: int) -> PipelineModel:
+    """Fit with so many trees; the logistic model gets five steps of its solver for each of them."""
+    if c.model == "logistic":
+        return fit_logistic(train, features, c=c.params["C"], max_iter=5 * trees)
+    return fit_boosted(train, features, BoostParams(**{**c.params, "trees": trees}))
+
+
+def successive_halving(
+    train: DataFrame, valid: DataFrame, features: tuple[str, ...], candidates: list[Candidate], trees: int = 4, keep: int = 3, parallelism: int = 8
+) -> list[Candidate]:
+    """Race the candidates and return every result, the last round's best one first.
+
+    All start with a few trees. Each round keeps the best third by validation AUC (ties by name) and gives it ``keep`` times
+    the trees, until one is left. The fits of a round run side by side, which fills the cluster although each alone is a
+    chain of small jobs. A candidate without an AUC (validation rows of one class) ranks last.
+    """
+
+    def run(c: Candidate) -> Candidate:
+        scored = churn_probability(fit_candidate(c, train, features, trees), valid)
+        return replace(c, trees=trees, auc=_evaluate(scored)[0])
+
+    results: list[Candidate] = []
+    while candidates:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            ranked = sorted(pool.map(run, candidates), key=lambda c: (-(c.auc if c.auc is not None else -1.0), c.name))
+        results = ranked + results
+        candidates = ranked[: -(-len(ranked) // keep)] if len(ranked) > 1 else []
+        trees *= keep
+    return results
+
+
+TUNING_SCHEMA = "trees int, candidate string, model string, params string, auc double"
+
+
+def tuning_table(spark: SparkSession, results: list[Candidate]) -> DataFrame:
+    """One row per round and candidate, settings as JSON."""
+    rows = [(c.trees, c.name, c.model, json.dumps(c.params, sort_keys=True), c.auc) for c in results]
+    return spark.createDataFrame(rows, TUNING_SCHEMA)
+
+
 # ---------------------------------------------------------------- leaderboard of untuned models
 
 LEADERBOARD_THRESHOLD = 0.93
@@ -380,11 +434,15 @@ LEADERBOARD_MODELS = {
 
 
 def model_leaderboard(t: Tables, threshold: float = LEADERBOARD_THRESHOLD) -> DataFrame:
-    """AUC, per-class recall and macro F1 at ``threshold`` of three untuned models on a held-out part."""
-    m = window_feature_matrix(t)
-    frame = m.frame.persist()
-    train = frame.where(~F.col("is_test"))
-    test = frame.where(F.col("is_test"))
+    """AUC, per-class recall and macro F1 at ``threshold`` of three untuned models.
+
+    They learn from the window cohort at the training cutoff and are judged on the one at the later cutoff, whose missing
+    values take the training cohort's fills.
+    """
+    fills = window_fills(window_features_raw(t, TRAIN_CUTOFF))
+    cohorts = [window_feature_matrix(t, cutoff, fills) for cutoff in (TRAIN_CUTOFF, WINDOW_CUTOFF)]
+    m = cohorts[0]
+    train, test = (stored(c.frame, output_dir(t.spark, "window-features")) for c in cohorts)
     rows = []
     for name, params in LEADERBOARD_MODELS.items():
         if params is None:
@@ -405,7 +463,6 @@ def model_leaderboard(t: Tables, threshold: float = LEADERBOARD_THRESHOLD) -> Da
         f1 = 2 * p1 * r1 / (p1 + r1) if p1 + r1 else 0.0
         f0 = 2 * p0 * r0 / (p0 + r0) if p0 + r0 else 0.0
         rows.append((name, auc[0]["auc"] if auc else None, r0, r1, (f0 + f1) / 2))
-    frame.unpersist()
     best = sorted(rows, key=lambda r: (-(r[1] if r[1] is not None else -1.0), r[0]))[0][0]
     data = [(*r, r[0] == best) for r in rows]
     return t.spark.createDataFrame(data, "model string, auc double, recall_0 double, recall_1 double, macro_f1 double, is_best boolean")

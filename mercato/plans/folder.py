@@ -29,7 +29,7 @@ from mercato.operators import (
     stats,
 )
 from mercato.plans import jobs
-from mercato.session import output_dir
+from mercato.session import output_dir, stored
 from mercato.sources import files
 from mercato.sources.tables import SCHEMAS
 from mercato.sources.tables import Tables, load_tables
@@ -67,12 +67,12 @@ def category_translate(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table, written and read back."""
-    return files.stored(facts.order_fact(tables(spark, folder)), output_dir(spark, "order_fact"))
+    return stored(facts.order_fact(tables(spark, folder)), output_dir(spark, "order_fact"))
 
 
 def item_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table, written and read back."""
-    return files.stored(facts.item_fact(tables(spark, folder)), output_dir(spark, "item_fact"))
+    return stored(facts.item_fact(tables(spark, folder)), output_dir(spark, "item_fact"))
 
 
 def order_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -349,7 +349,7 @@ def order_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def dq_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """The checks' figures; the offending orders themselves are written as a table of their own."""
     t = tables(spark, folder)
-    files.stored(quality.purchase_after_delivery(t), output_dir(spark, "purchase_after_delivery"))
+    stored(quality.purchase_after_delivery(t), output_dir(spark, "purchase_after_delivery"))
     return quality.dq_timestamps(t)
 
 

@@ -30,6 +30,7 @@ from mercato.operators import (
     revenue,
     stats,
 )
+from mercato.session import stored
 from mercato.sources.tables import Tables, load_tables
 
 
@@ -182,39 +183,39 @@ def churn_rfm_baseline_job(spark: SparkSession, folder: str, out: str) -> DataFr
     return spark.read.parquet(f"{out}/metrics")
 
 
-def churn_lifetime_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Labels, lifetime features, model selection by expanding CV, threshold, metrics, risk list, explanations."""
+FINAL_TREES = 100
+
+
+def churn_lifetime_job(spark: SparkSession, folder: str, out: str, trees: int = FINAL_TREES) -> DataFrame:
+    """Labels, lifetime features, a tuned model, its threshold, test metrics, risk list and explanations.
+
+    The settings of both kinds of model race on the earlier 80% of the training cohort and are judged on the rest, over the
+    same features as the final model. The winner is fitted again on the whole cohort. Its explanation is the exact one for
+    its kind: coefficients for the logistic model, tree SHAP for the boosted one.
+    """
     t = load_tables(spark, folder)
-    cv = models.expanding_cv(t)
-    cv.write.mode("overwrite").parquet(f"{out}/cv")
-    means = {r["model"]: r["auc"] for r in spark.read.parquet(f"{out}/cv").groupBy("model").agg(F.avg("auc").alias("auc")).collect()}
-    chosen = max(means, key=lambda m: (means[m] or -1.0, m)) if means else "boosted"
-    fit = models.boosted_fit(t)
-    train = fit.train.frame.persist()
-    fit_part, valid = _time_slices(train)
-    if chosen == "boosted":
-        model = fit.model
-        threshold = _threshold_on_validation(models.fit_boosted(fit_part, fit.features), valid)
-    else:
-        model = models.fit_logistic(train, fit.features)
-        threshold = _threshold_on_validation(models.fit_logistic(fit_part, fit.features), valid)
+    train, test = models.lifetime_cohorts(t)
+    kept = matrices.kept_features(train.frame, train.features)
+    fit_part, valid = (stored(p, f"{out}/{n}") for n, p in zip(("fit_rows", "validation_rows"), _time_slices(train.frame)))
+    results = models.successive_halving(fit_part, valid, kept, models.drawn_candidates())
+    models.tuning_table(spark, results).write.mode("overwrite").parquet(f"{out}/tuning")
+    chosen = results[0]
+    threshold = _threshold_on_validation(models.fit_candidate(chosen, fit_part, kept, chosen.trees), valid)
+    model = models.fit_candidate(chosen, train.frame, kept, trees)
     model.write().overwrite().save(f"{out}/model")
-    scored = models.churn_probability(model, fit.test.frame).select("customer_unique_id", "churn", "score")
-    scored.write.mode("overwrite").parquet(f"{out}/test_scores")
-    scored = spark.read.parquet(f"{out}/test_scores")
+    scored = stored(models.churn_probability(model, test.frame).select("customer_unique_id", "churn", "score"), f"{out}/test_scores")
     risk = evaluation.high_risk_list(scored.select("customer_unique_id", "score"), threshold)
     evaluation.export_high_risk_list(risk, f"{out}/high_risk_csv")
-    if chosen == "boosted":
-        models.importance_table(spark, model, fit.features).write.mode("overwrite").parquet(f"{out}/importance")
+    if chosen.model == "boosted":
+        models.importance_table(spark, model, kept).write.mode("overwrite").parquet(f"{out}/importance")
         rows, weights, depth = explain.read_trees(spark, model.stages[-1], f"{out}/trees")
-        trees, _ = explain.pack_trees(rows, weights, depth)
-        values = explain.shap_values(fit.test.frame, fit.features, trees)
-        values.write.mode("overwrite").parquet(f"{out}/shap")
-        explain.mean_abs_shap(spark.read.parquet(f"{out}/shap")).write.mode("overwrite").parquet(f"{out}/shap_mean_abs")
-    train.unpersist()
-    metrics = spark.createDataFrame([_metrics_row("churn_lifetime", chosen, scored, threshold)], METRICS_SCHEMA)
-    metrics.write.mode("overwrite").parquet(f"{out}/metrics")
-    return spark.read.parquet(f"{out}/metrics")
+        values = explain.shap_values(test.frame, kept, explain.pack_trees(rows, weights, depth)[0])
+    else:
+        values = explain.linear_values(model, train.frame, test.frame, kept)
+    values = stored(values, f"{out}/shap")
+    explain.mean_abs_shap(values).write.mode("overwrite").parquet(f"{out}/shap_mean_abs")
+    metrics = spark.createDataFrame([_metrics_row("churn_lifetime", chosen.model, scored, threshold)], METRICS_SCHEMA)
+    return stored(metrics, f"{out}/metrics")
 
 
 ORDER_GRAIN_PARAMS = models.BoostParams(trees=100, depth=6, rate=0.05, min_rows=20, subsample=0.8)

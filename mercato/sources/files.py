@@ -144,12 +144,6 @@ def write_table(df: DataFrame, path: str) -> str:
     return path
 
 
-def stored(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder and read it back."""
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def read_written_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a table written by :func:`write_table` with its declared schema."""
     low = path.lower().rstrip("/")
