@@ -87,7 +87,7 @@ def cohort_retention_by_state(t: Tables) -> DataFrame:
     )
 
 
-def valid_cohort_retention(t: Tables) -> DataFrame:
+def cohort_retention_valid(t: Tables) -> DataFrame:
     """As :func:`cohort_retention`, over all dated orders but canceled and unavailable ones."""
     return cohort_retention(t, orders=dated_valid_orders)
 
@@ -228,6 +228,27 @@ def repurchase_intervals(t: Tables) -> DataFrame:
     return j.select("gaps", "customers_with_gap", "mean_gap", "median_gap", "p25_gap", "p75_gap")
 
 
+def repurchase_curve(t: Tables) -> DataFrame:
+    """Kaplan-Meier estimate of the share of customers that have not bought again after each number of days.
+
+    A customer counts from their first delivered order to their second, or, without one, to the latest purchase of all (censored). Only
+    customers who came back are joined to their orders again, and the curve itself runs over one row per day.
+    """
+    o = with_buyer(delivered_orders(t).select("order_id", "customer_id", PURCHASE), t).select("customer_unique_id", F.struct(PURCHASE, "order_id").alias("buy"))
+    firsts = o.groupBy("customer_unique_id").agg(F.min("buy").alias("first"), F.count(F.lit(1)).alias("n"))
+    latest = o.agg(F.max(F.col("buy")[PURCHASE])).scalar()
+    back = firsts.where("n > 1").join(o, "customer_unique_id").where("buy > first").groupBy("customer_unique_id").agg(
+        F.min("buy").alias("second"), F.first("first").alias("first")
+    )
+    waits = back.select(floor_days(F.col("second")[PURCHASE], F.col("first")[PURCHASE]).alias("day"), F.lit(1).alias("returned"))
+    censored = firsts.where("n = 1").select(floor_days(latest, F.col("first")[PURCHASE]).alias("day"), F.lit(0).alias("returned"))
+    days = waits.unionByName(censored).groupBy("day").agg(F.count(F.lit(1)).alias("leaving"), F.sum("returned").alias("returned"))
+    onwards = Window.orderBy("day").rowsBetween(0, Window.unboundedFollowing)
+    until = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    risk = days.withColumn("at_risk", F.sum("leaving").over(onwards)).where("returned > 0")
+    return risk.select("day", "at_risk", "returned", F.product(1 - F.col("returned") / F.col("at_risk")).over(until).alias("not_returned"))
+
+
 ORDER_BUCKETS = ("1", "2", "3+")
 
 

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators import (
+    affinity,
+    cleaning,
+    comments,
     delivery,
     drift,
     evaluation,
@@ -120,8 +123,8 @@ def valid_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
     return retention.valid_repeat_rate(tables(spark, folder))
 
 
-def valid_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    return retention.valid_cohort_retention(tables(spark, folder))
+def cohort_retention_valid(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.cohort_retention_valid(tables(spark, folder))
 
 
 def repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -581,3 +584,31 @@ def insight_fact_job(spark: SparkSession, folder: str) -> DataFrame:
 def insight_direct_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.insight_direct_job(spark, folder, output_dir(spark, "insight_direct_job"))
 
+
+def late_delivery_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.late_delivery_job(spark, folder, output_dir(spark, "late_delivery_job"))
+
+
+def churn_scoring_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.churn_scoring_job(spark, folder, output_dir(spark, "churn_scoring_job"))
+
+
+def insight_headlines(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.insight_headlines(spark, folder, output_dir(spark, "insight_headlines"))
+
+
+def clean_tables_job(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.clean_tables(tables(spark, folder), output_dir(spark, "clean_tables"))
+
+
+# Customers' choices and complaints.
+def repurchase_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.repurchase_curve(tables(spark, folder))
+
+
+def category_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    return affinity.category_affinity(tables(spark, folder))
+
+
+def complaint_words(spark: SparkSession, folder: str) -> DataFrame:
+    return comments.complaint_words(tables(spark, folder))

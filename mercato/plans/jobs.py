@@ -22,12 +22,15 @@ from mercato.operators import (
     facts,
     features,
     geo,
+    headlines,
     labels,
+    late_delivery,
     matrices,
     models,
     quality,
     retention,
     revenue,
+    scoring,
     stats,
 )
 from mercato.session import stored
@@ -129,7 +132,7 @@ def insight_direct_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
         "dataset_catalog": quality.dataset_catalog,
         "latest_review": facts.latest_review,
         "valid_repeat_rate": retention.valid_repeat_rate,
-        "valid_cohort_retention": retention.valid_cohort_retention,
+        "cohort_retention_valid": retention.cohort_retention_valid,
         "valid_cohort_matrix": lambda t: retention.cohort_matrix(t, orders=retention.dated_valid_orders),
         "delivery_kpis_exact": delivery.delivery_kpis_exact,
         "delivery_by_state": delivery.delivery_by_state,
@@ -256,3 +259,40 @@ def churn_window_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     board.write.mode("overwrite").parquet(f"{out}/leaderboard")
     return spark.read.parquet(f"{out}/leaderboard")
 
+
+LATENESS_PARAMS = models.BoostParams(trees=40, depth=4)
+
+
+def late_delivery_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Learn from past deliveries which orders arrive late, test on later ones and score the orders still open.
+
+    Missing features take their training mean, so every order gets a score. The model and the test metrics are written.
+    """
+    rows = stored(late_delivery.lateness_rows(load_tables(spark, folder)), f"{out}/rows")
+    train = rows.where("part = 'train'")
+    fills = late_delivery.mean_fills(train)
+    train = train.select(*late_delivery.ORDER_FEATURES, F.col("is_late").cast("int").alias("late")).fillna(fills)
+    counts = models.class_counts(train, "late")
+    weight = counts.get(0, 0) / counts[1] if counts.get(1) else 1.0
+    model = models.fit_boosted(train, late_delivery.ORDER_FEATURES, LATENESS_PARAMS, positive_weight=weight, label="late")
+    model.save(f"{out}/model")
+    scored = models.churn_probability(model, rows.where("part != 'train'").fillna(fills)).select("order_id", "part", "is_late", "score")
+    scored = stored(scored, f"{out}/scores")
+    tested = scored.where("part = 'test'").select(F.col("is_late").cast("int").alias("churn"), "score")
+    spark.createDataFrame([_metrics_row("late_delivery", "boosted", tested, 0.5)], METRICS_SCHEMA).write.parquet(f"{out}/metrics")
+    return scored
+
+
+def churn_scoring_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Save a churn model fitted on the training cohort, then load it to rank the customers active in the data's last 180 days."""
+    t = load_tables(spark, folder)
+    scoring.save_churn_scorer(t, f"{out}/scorer")
+    return stored(scoring.score_customers(t, f"{out}/scorer"), f"{out}/ranked_customers")
+
+
+def insight_headlines(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The headline figures of the three insight jobs, written as JSON in a folder per job and read back."""
+    figures = headlines.insight_headlines(load_tables(spark, folder))
+    path = f"{out}/headlines"
+    figures.coalesce(1).write.partitionBy("job").option("ignoreNullFields", False).json(path)
+    return spark.read.schema("figure string, value double, job string").json(path).select("job", "figure", "value")

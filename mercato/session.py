@@ -47,7 +47,7 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/mercato-out/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder and read it back."""
-    df.write.parquet(path)
+def stored(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder, in a folder per value of ``partition_by`` if given, and read it back."""
+    df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
