@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.tokens import TextEncoder, batched
+from mercato.llm.tokens import batched, shared_encoder
 from mercato.llm.work import partitions, with_rank, written
 
 RUN_SCHEMA = "length long, first_rank long, pieces long, per_sequence long, first_sequence long, used long"
@@ -79,7 +79,7 @@ def token_pieces(
     fields = "piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for low, high in batched(texts):
