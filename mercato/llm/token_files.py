@@ -16,12 +16,13 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.llm.tokens import TextEncoder, batched
+from mercato.llm.tokens import batched, shared_encoder
 from mercato.llm.work import SharedFile, open_shared, partitions, written
 from mercato.session import output_dir
 
@@ -32,8 +33,8 @@ LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 def encode_ids(ids: np.ndarray) -> tuple[np.ndarray, bytes, bytes]:
     """Distinct ids by falling frequency (ties by id), control bytes and data bytes."""
-    distinct, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
+    place, distinct = pd.factorize(ids)
+    order = np.lexsort((distinct, -np.bincount(place, minlength=len(distinct))))
     rank_of = np.empty(len(distinct), "<u4")
     rank_of[order] = np.arange(len(distinct))
     ranks = rank_of[place]
@@ -72,7 +73,7 @@ def write_token_files(
     doc_type = docs.schema["doc_id"].dataType
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = TextEncoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = shared_encoder(tokenizer), TaskContext.get().partitionId()
         owners: list[pa.Array] = []
         held: list[np.ndarray] = []
         files: list[tuple[str, str, int, int]] = []
