@@ -8,6 +8,10 @@ quoted and span lines; text keeps its case, spaces and accents.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,11 +35,12 @@ def _csv_reader(spark: SparkSession, encoding: str = UTF8):
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
+        .option("enforceSchema", False)
     )
 
 
-def csv_header(spark: SparkSession, path: str, encoding: str = UTF8) -> list[str]:
-    """Column names of a headed CSV file (raises FileNotFoundError if it does not exist)."""
+def csv_header(spark: SparkSession, path: str | list[str], encoding: str = UTF8) -> list[str]:
+    """Column names of a headed CSV file or folder (raises FileNotFoundError if it does not exist)."""
     try:
         return _csv_reader(spark, encoding).csv(path).columns
     except AnalysisException as e:
@@ -53,11 +58,11 @@ def _typed(col: str, dtype: T.DataType):
     return F.expr(f"try_cast(`{col}` AS {dtype.simpleString()})").alias(col)
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str = UTF8) -> DataFrame:
-    """Read a headed CSV with the columns of ``schema`` bound by name and cast to their types.
+def read_typed_csv(spark: SparkSession, path: str | list[str], schema: T.StructType, encoding: str = UTF8) -> DataFrame:
+    """Read headed CSV files with the columns of ``schema`` bound by name and cast to their types.
 
-    Raises FileNotFoundError for a missing path and ValueError for a missing
-    column. Unparseable values become NULL.
+    ``path`` names a file, a folder or several of them; each file is read by a task of its own and must have the same header.
+    Raises FileNotFoundError for a missing path and ValueError for a missing column. Unparseable values become NULL.
     """
     header = csv_header(spark, path, encoding)
     missing = [f.name for f in schema.fields if f.name not in header]
@@ -76,20 +81,21 @@ def file_encodings(spark: SparkSession, path: str) -> dict[str, str]:
     """
     lines = spark.read.text(path).select(F.input_file_name().alias("file"), F.is_valid_utf8("value").alias("ok"))
     flags = lines.groupBy("file").agg(F.bool_and("ok").alias("ok")).collect()
-    return {r["file"]: (UTF8 if r["ok"] else LATIN1) for r in flags}
+    # Spark reports names as URIs, but takes plain ones.
+    return {unquote(r["file"]): (UTF8 if r["ok"] else LATIN1) for r in flags}
 
 
 def read_csv_any_encoding(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Typed CSV read where each file is decoded as UTF-8 when valid, otherwise wholly as Latin-1."""
+    """Typed CSV read where each file is decoded as UTF-8 when valid, otherwise wholly as Latin-1.
+
+    The files of one encoding are read together, so the plan does not grow with their number.
+    """
     csv_header(spark, path)
-    encodings = file_encodings(spark, path)
-    parts = [read_typed_csv(spark, f, schema, enc) for f, enc in sorted(encodings.items())]
-    if not parts:
-        return read_typed_csv(spark, path, schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    files = defaultdict(list)
+    for file, encoding in sorted(file_encodings(spark, path).items()):
+        files[encoding].append(file)
+    parts = [read_typed_csv(spark, names, schema, encoding) for encoding, names in files.items()]
+    return reduce(DataFrame.unionByName, parts) if parts else read_typed_csv(spark, path, schema)
 
 
 def ingest_tables(spark: SparkSession, csv_paths: dict[str, str], out_dir: str) -> DataFrame:
