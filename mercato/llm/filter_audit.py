@@ -96,17 +96,17 @@ def _keep_smallest(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
     state.update((sink.getvalue().to_pybytes(),))
 
 
-def count_failures(spark: SparkSession, path: str, labels: DataFrame, batches: int = 4, folder: str | None = None) -> DataFrame:
+def count_failures(spark: SparkSession, path: str, labels: DataFrame, batches: int = 4, folder: str | None = None, buckets: int | None = None) -> DataFrame:
     """``part``, ``quality``, ``toxic``, ``mask`` and ``documents`` over all Parquet files at ``path``, read as a stream.
 
     ``part`` is the source, empty if null. A document without a label has neither quality nor toxicity; of several labels, the
     true ones count. A null text counts as empty and a null doc_id as larger than any other; rows that share the smallest doc_id of a text
-    count as one original and copies. Other columns are ignored. A run that stopped goes on where it was when
-    ``folder`` is the same, and later runs read new files only.
+    count as one original and copies. Other columns are ignored. Texts are kept in ``buckets`` of about 20,000. A run that stopped goes on
+    where it was when ``folder`` and ``buckets`` are the same, and later runs read new files only.
     """
     docs = spark.read.parquet(path)
     folder = folder or output_dir(spark, "filter-audit")
-    buckets = max(2 * partitions(spark), -(-docs.count() // TEXTS_PER_STATE))
+    buckets = buckets or max(2 * partitions(spark), -(-docs.count() // TEXTS_PER_STATE))
     marks = written(
         labels.groupBy(F.col("doc_id").alias("_labelled")).agg(F.max(F.col("quality") == 1).alias("_good"), F.max(F.col("toxic") == 1).alias("_toxic")),
         "document-labels",

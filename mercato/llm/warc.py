@@ -28,7 +28,7 @@ HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nConte
 
 
 def repeated_payloads(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """page_id and ``refers_to`` of every page whose payload a smaller page_id has too.
+    """page_id, ``digest`` and ``refers_to`` of every payload that a smaller page_id has too.
 
     Only digests with at least two pages are kept after the map-side combined count, and the join works
     on digests alone, never on payloads.
@@ -44,15 +44,18 @@ def repeated_payloads(pages: DataFrame, min_bytes: int) -> DataFrame:
         F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("pages")
     )
     firsts = written(shared.where("pages > 1").select("digest", "refers_to"), "page-firsts")
-    return digests.join(firsts, "digest").where("page_id > refers_to").select("page_id", "refers_to")
+    return digests.join(firsts, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
+
+
+NO_ID = "<urn:page>"
 
 
 def _uri(page_id: object) -> str:
-    return f"<urn:page:{urllib.parse.quote(str(page_id), safe='')}>"
+    return NO_ID if page_id is None else f"<urn:page:{urllib.parse.quote(str(page_id), safe='')}>"
 
 
-def _id(uri: str) -> str:
-    return urllib.parse.unquote(uri[len("<urn:page:") : -1])
+def _id(uri: str) -> str | None:
+    return None if uri == NO_ID else urllib.parse.unquote(uri[len("<urn:page:") : -1])
 
 
 def build_record(page_id, url: str | None, payload: bytes, refers_to, date: str) -> bytes:
@@ -84,7 +87,8 @@ def write_warc(
     """Write one record per page and return the manifest, one row per committed file.
 
     A null html counts as empty, a null url as the page's own name. Repeated rows of the smallest
-    page_id are all responses; pages without an id are responses as well. A file closes at
+    page_id are all responses; pages without an id are responses as well. Of rows that share a page_id but not the html, each
+    payload is judged on its own. A file closes at
     ``roll_bytes`` compressed bytes, and each record is a gzip member of its own. Files that are not in
     the manifest belong to failed attempts. Other columns are ignored.
     """
@@ -94,24 +98,25 @@ def write_warc(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, files, out, records = TaskContext.get().partitionId(), [], None, 0
-        last, refers_to = object(), None
+        last, stored_before = object(), {}
 
         def close() -> None:
             out.commit()
             files.append({"folder": folder, "file": name, "records": records, "bytes": out.size})
 
         for batch in batches:
-            columns = [batch.column(c) for c in ("page_id", "url", "html", "refers_to", "is_page")]
-            for page_id, url, html, first, is_page in zip(*columns):
+            columns = [batch.column(c) for c in ("page_id", "url", "html", "digest", "refers_to", "is_page")]
+            for page_id, url, html, digest, first, is_page in zip(*columns):
                 if page_id.as_py() != last:
-                    last, refers_to = page_id.as_py(), None
+                    last, stored_before = page_id.as_py(), {}
                 if not is_page.as_py():
-                    refers_to = first.as_py()
+                    stored_before[digest.as_py()] = first.as_py()
                     continue
                 if out is None:
                     name, records = f"part-{part:06d}-{len(files):05d}.warc.gz", 0
                     out = SharedFile(folder, name)
                 payload = html.as_py() or b""
+                refers_to = stored_before.get(hashlib.sha1(payload).digest()) if stored_before else None
                 record = build_record(last, url.as_py(), payload, refers_to, date)
                 out.write(gzip.compress(record, 6, mtime=0))
                 records += 1
@@ -125,7 +130,7 @@ def write_warc(
             pa.schema([("folder", pa.string()), ("file", pa.string()), ("records", pa.int64()), ("bytes", pa.int64())]),
         )
 
-    # A revisited page's marker row sorts before the page, so that pages are shuffled only once.
+    # The marker row of a repeated payload sorts before its page, so that pages are shuffled only once.
     rows = pages.select("page_id", "url", F.col("html").cast("binary").alias("html")).withColumns(
         {"refers_to": F.lit(None).cast(pages.schema["page_id"].dataType), "is_page": F.lit(True)}
     )
@@ -189,5 +194,5 @@ def read_warc(manifest: DataFrame, id_type: str = "long", keep_payload: bool = F
             yield pa.RecordBatch.from_pylist(held, schema)
 
     rows = manifest.repartition(partitions(manifest.sparkSession)).mapInArrow(read, fields)
-    typed = {c: F.when(F.col(c) != "None", F.col(c)).cast(id_type) for c in ("page_id", "refers_to")}
+    typed = {c: F.col(c).cast(id_type) for c in ("page_id", "refers_to")}
     return rows.withColumns(typed)

@@ -47,3 +47,11 @@ def test_small_payloads_are_never_revisits_and_files_are_deterministic(spark):
 def test_no_pages(spark):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_warc(warc.write_warc(none)).count() == 0
+
+
+def test_a_repeated_page_id_keeps_all_its_payloads(spark):
+    pages = spark.createDataFrame([("1", "", "x"), ("2", "", "x"), ("2", "", "y"), ("None", "", "z"), (None, "", "z")], "page_id string, url string, html string")
+    rows = warc.read_warc(warc.write_warc(pages), "string", keep_payload=True).collect()
+    assert {(r["page_id"], r["refers_to"], r["payload"] and bytes(r["payload"])) for r in rows} == {
+        ("1", None, b"x"), ("2", "1", None), ("2", None, b"y"), ("None", None, b"z"), (None, None, b"z")
+    }
