@@ -147,7 +147,7 @@ def review_by_delay_band(t: Tables) -> DataFrame:
     )
 
 
-def _delay_group(days_late: F.Column, is_late: F.Column) -> F.Column:
+def delay_group(days_late: F.Column, is_late: F.Column) -> F.Column:
     return F.when(~is_late, "on_time").when(days_late <= 7, "late_light").otherwise("late_heavy")
 
 
@@ -156,7 +156,7 @@ def reviewed_order_groups(t: Tables) -> DataFrame:
     f = order_fact(t)
     s = order_review_summary(t).select("order_id", "mean_score")
     j = f.join(s, on="order_id", how="inner")
-    return j.withColumn("delay_group", _delay_group(F.col("days_late"), F.col("is_late")))
+    return j.withColumn("delay_group", delay_group(F.col("days_late"), F.col("is_late")))
 
 
 def delay_group_impact(t: Tables) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import haversine_km, money, ts_lit
+from mercato.functions.columns import day_number, haversine_km, money, ts_lit
+from mercato.functions.ordering import prefix_sums, previous_values
 from mercato.operators.orders import PURCHASE, with_buyer
 from mercato.sources.tables import Tables
 
@@ -155,3 +156,21 @@ def customer_profile(t: Tables, cutoff: str = PROFILE_CUTOFF) -> DataFrame:
         "customer_unique_id", "orders", "first_purchase", "last_purchase", "item_revenue", "freight", "items",
         "mean_review", "state", "city", "zip_code_prefix", F.col("c_lat").alias("lat"), F.col("c_lng").alias("lng"),
     )
+
+
+def address_history(t: Tables) -> DataFrame:
+    """The periods in which each person ordered to one zip: its number, first and next first purchase, and orders.
+
+    A return to an earlier zip opens a new period. Changes and period numbers come from the bucketed helpers, so a person with a huge
+    history is split across tasks.
+    """
+    o = with_buyer(t.orders.select("order_id", "customer_id", PURCHASE), t, "customer_zip_code_prefix").where("customer_zip_code_prefix is not null")
+    person, order, day = ["customer_unique_id"], [PURCHASE, "order_id"], day_number(PURCHASE)
+    zips = previous_values(o, person, order, {"before": F.col("customer_zip_code_prefix")}, bucket=day)
+    moved = (~F.col("before").eqNullSafe(F.col("customer_zip_code_prefix"))).cast("int")
+    numbered = prefix_sums(zips.withColumn("moved", moved), person, order, {"earlier": F.col("moved")}, bucket=day)
+    periods = numbered.groupBy(*person, (F.col("earlier") + F.col("moved")).cast("int").alias("period")).agg(
+        F.min("customer_zip_code_prefix").alias("zip_code_prefix"), F.min(PURCHASE).alias("valid_from"), F.count(F.lit(1)).alias("orders")
+    )
+    following = periods.select(*person, (F.col("period") - 1).alias("period"), F.col("valid_from").alias("valid_to"))
+    return periods.join(following, [*person, "period"], "left").select(*person, "period", "zip_code_prefix", "valid_from", "valid_to", "orders")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mercato.operators import (
     affinity,
+    causes,
     cleaning,
     comments,
     delivery,
@@ -612,3 +613,16 @@ def category_affinity(spark: SparkSession, folder: str) -> DataFrame:
 
 def complaint_words(spark: SparkSession, folder: str) -> DataFrame:
     return comments.complaint_words(tables(spark, folder))
+
+
+def address_history(spark: SparkSession, folder: str) -> DataFrame:
+    return geo.address_history(tables(spark, folder))
+
+
+# What late deliveries come from and lead to.
+def delay_causes(spark: SparkSession, folder: str) -> DataFrame:
+    return causes.delay_causes(tables(spark, folder))
+
+
+def late_first_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return causes.late_first_effect(tables(spark, folder))
