@@ -12,7 +12,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: A blank with white space beside it is no safe place to cut.
-_WIDE_GAP = re.compile(r" \s|\s ")
+_WIDE_GAP = re.compile(r" (?:(?=\s)|(?<=\s ))")
 _SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
 #: A word and the punctuation after it, but an apostrophe, which always starts anew. No letter here turns into two when normalized.
 _WORD_AND_REST = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~].*)", re.DOTALL)
@@ -27,7 +27,7 @@ class TextEncoder:
     and without a comma is encoded only once while it stays in the cache. Strings of special tokens inside a text are ordinary text.
     """
 
-    def __init__(self, path: str, cached_chars: int = 8_000_000):
+    def __init__(self, path: str, cached_chars: int = 7_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
