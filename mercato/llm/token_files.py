@@ -73,7 +73,7 @@ def write_token_files(
     doc_type = docs.schema["doc_id"].dataType
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = shared_encoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = shared_encoder(tokenizer, cached_chars=10_000_000), TaskContext.get().partitionId()
         owners: list[pa.Array] = []
         held: list[np.ndarray] = []
         files: list[tuple[str, str, int, int]] = []

@@ -86,9 +86,9 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=1)
-def shared_encoder(path: str) -> TextEncoder:
+def shared_encoder(path: str, cached_chars: int = 7_000_000) -> TextEncoder:
     """The encoder of this Python process, whose cache thus serves all tasks that run in it."""
-    return TextEncoder(path)
+    return TextEncoder(path, cached_chars)
 
 
 def batched(texts: list[str | None], limit: int = 2_000_000):
