@@ -15,17 +15,21 @@ from mercato.operators import (
     causes,
     cleaning,
     comments,
+    customer_value,
     delivery,
     drift,
     evaluation,
     explain,
     facts,
     features,
+    forecast,
     geo,
     labels,
     matrices,
     models,
+    offers,
     orders,
+    promises,
     quality,
     retention,
     revenue,
@@ -626,3 +630,20 @@ def delay_causes(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_first_effect(spark: SparkSession, folder: str) -> DataFrame:
     return causes.late_first_effect(tables(spark, folder))
+
+
+# What comes next: sales, deliveries and customers.
+def revenue_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.revenue_forecast(tables(spark, folder), output_dir(spark, "revenue_forecast"))
+
+
+def delivery_promise_job(spark: SparkSession, folder: str) -> DataFrame:
+    return promises.delivery_promises(tables(spark, folder), output_dir(spark, "delivery_promises"))
+
+
+def customer_value_job(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_value.customer_value(tables(spark, folder), output_dir(spark, "customer_value"))
+
+
+def second_offer_job(spark: SparkSession, folder: str) -> DataFrame:
+    return offers.second_offers(tables(spark, folder), output_dir(spark, "second_offers"))
