@@ -19,6 +19,8 @@ from mercato.llm.components import connected_components
 from mercato.llm.work import partitions, written
 
 SHINGLES_AT_ONCE = 1 << 16
+#: Fingerprints of one signature are cut into blocks of about this many, and two blocks are compared at a time.
+BLOCK = 8192
 
 
 def fingerprint(text: bytes | None, shingle_words: int) -> int:
@@ -85,11 +87,22 @@ def _link(key: np.ndarray, value: np.ndarray, distance: int) -> tuple[np.ndarray
     return value[linked], value[root[linked]]
 
 
-def near_links(distinct: DataFrame, distance: int) -> DataFrame:
+def _in_blocks(signatures: DataFrame, block: int) -> DataFrame:
+    """Give every pair of blocks of a crowded key a key of its own, so that any two of its fingerprints still meet in some task."""
+    rows = signatures.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > block)
+    crowded = written(rows.select("key", F.ceil(F.col("rows") / block).cast("long").alias("blocks")), "crowded-signatures")
+    blocks, mine = F.col("blocks"), F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: other != mine)
+    pairs = F.transform(others, lambda other: F.xxhash64("key", F.least(mine, other), F.greatest(mine, other)))
+    keys = F.when(blocks.isNull(), F.array("key")).otherwise(pairs)
+    return signatures.join(crowded, "key", "left").select(F.explode(keys).alias("key"), "fingerprint")
+
+
+def near_links(distinct: DataFrame, distance: int, block: int = BLOCK) -> DataFrame:
     """Links that connect all fingerprints within ``distance`` bits of each other.
 
     ``distinct`` is a written table of distinct fingerprints. Links stand for connection: those of one
-    signature form a tree, not all pairs.
+    signature form a tree, not all pairs. A signature that many fingerprints share is compared by many tasks, two blocks each.
     """
     print_ = F.col("fingerprint")
     keys = [
@@ -97,7 +110,7 @@ def near_links(distinct: DataFrame, distance: int) -> DataFrame:
         for first, width in segments(distance)
         for bit in range(first, first + width)
     ]
-    signatures = distinct.select(F.explode(F.array(*keys)).alias("key"), "fingerprint")
+    signatures = _in_blocks(distinct.select(F.explode(F.array(*keys)).alias("key"), "fingerprint"), block)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.empty(0, np.int64), np.empty(0, np.int64)

@@ -2,7 +2,9 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from mercato.llm import simhash, suffix_dedup, suffixes
 from mercato.llm.components import connected_components
@@ -29,7 +31,8 @@ def test_fingerprint_against_its_definition():
         assert simhash.fingerprint(text.encode(), 4) % (1 << 64) == want
 
 
-def test_links_connect_exactly_the_fingerprints_within_the_distance(spark):
+@pytest.mark.parametrize("block", [simhash.BLOCK, 3])
+def test_links_connect_exactly_the_fingerprints_within_the_distance(spark, block):
     rng = random.Random(6)
     values = {0, -1}
     while len(values) < 300:
@@ -39,7 +42,7 @@ def test_links_connect_exactly_the_fingerprints_within_the_distance(spark):
         values.add((value + (1 << 63)) % (1 << 64) - (1 << 63))
     values = sorted(values)
     distinct = spark.createDataFrame([(v,) for v in values], "fingerprint long")
-    found = {r["node"]: r["component"] for r in connected_components(simhash.near_links(distinct, 4)).collect()}
+    found = {r["node"]: r["component"] for r in connected_components(simhash.near_links(distinct, 4, block)).collect()}
     raw = np.array(values).view(np.uint64)
     near, label = np.bitwise_count(raw[:, None] ^ raw) <= 4, np.arange(len(values))
     for _ in values:
@@ -47,6 +50,14 @@ def test_links_connect_exactly_the_fingerprints_within_the_distance(spark):
     assert [found.get(v, v) for v in values] == [values[i] for i in label]
 
 
+def test_a_crowded_signature_is_spread_over_keys(spark):
+    rows = spark.createDataFrame([(7, i) for i in range(90)] + [(8, i) for i in range(5)], "key long, fingerprint long")
+    found = simhash._in_blocks(rows, 10).groupBy("key").agg(F.collect_set("fingerprint").alias("f"), F.count("*").alias("n")).collect()
+    assert {r["key"]: r["n"] for r in found}[8] == 5 and len(found) > 30 and max(r["n"] for r in found) < 45
+    together = {(a, b) for r in found if r["key"] != 8 for a in r["f"] for b in r["f"]}
+    assert len(together) == 90 * 90
+
+
 def test_groups_of_odd_documents(spark, odd_docs):
     rows = simhash.near_duplicates(odd_docs).collect()
     ids = {r["doc_id"]: r["component_id"] for r in rows}
