@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml import Pipeline
 
-from mercato.operators.models import churn_probability, fit_logistic, scaling_stages
+from mercato.operators.models import churn_probability, fit_logistic, fit_tasks, scaling_stages, spread_rows
 
 
 def _data(spark, n=400, seed=5):
@@ -50,3 +50,12 @@ def test_logistic_matches_newton_solution(spark):
     got = {r["customer_unique_id"]: r["score"] for r in churn_probability(model, df).select("customer_unique_id", "score").collect()}
     got = np.array([got[r[0]] for r in rows])
     assert np.allclose(got, expected, atol=1e-5)
+
+
+def test_fits_run_on_few_equal_parts(spark):
+    df, _ = _data(spark)
+    spread = spread_rows(df.repartition(50))
+    assert spread.rdd.getNumPartitions() == 1
+    assert spread.exceptAll(df).isEmpty() and spread.count() == df.count()
+    spread.unpersist()
+    assert [fit_tasks(n, 12) for n in (0, 20_001, 3_000_000, 60_000_000)] == [1, 2, 12, 120]
