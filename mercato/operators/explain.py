@@ -6,8 +6,9 @@ and Lee 2018) needs the trees' structure: it is read from the saved model
 the task closure, and evaluated per Arrow batch with NumPy in ``mapInPandas``.
 For each leaf, the conditional expectation over a feature set S is a product
 game, so the Shapley value of a feature is an elementary symmetric polynomial
-of the other path features' "on path" indicators and cover fractions; all
-leaves and rows of a batch are processed as arrays.
+of the other path features' "on path" indicators and cover fractions. These
+indicators take few values at a leaf, so each combination that occurs in a
+batch is worked out once and the rows look their values up.
 """
 
 from __future__ import annotations
@@ -60,20 +61,23 @@ def shap_linear(t) -> DataFrame:
 
 @dataclass
 class PackedTree:
-    """One tree as arrays over its leaves, padded to ``depth`` path-feature slots per leaf."""
+    """One tree as arrays over its S splits and L leaves, with one slot for each of the up to D features on a leaf's path.
+
+    A row's pattern at a leaf has one bit per split on the path, set if the row would follow the path there.
+    """
 
     value: np.ndarray  # (L,) leaf value already scaled to log-odds
     zero: np.ndarray  # (L, D) product of cover fractions of the slot's splits (1 for padding)
     feat: np.ndarray  # (L, D) feature index of the slot (-1 for padding)
-    cond_feat: np.ndarray  # (C,) feature tested by each path condition
-    cond_thr: np.ndarray  # (C,) its threshold
-    cond_left: np.ndarray  # (C,) True if the path goes left (x <= threshold)
-    cond_slot: np.ndarray  # (C,) flat slot index leaf * D + slot
-    expected: float  # cover-weighted mean leaf value
+    slot: np.ndarray  # (L, depth) slot of each split on the path (-1 past its end)
+    split_feat: np.ndarray  # (S,) feature tested by each split
+    split_thr: np.ndarray  # (S,) its threshold; rows up to it go left
+    left_bits: np.ndarray  # (S, L) what going left at a split adds to the pattern
+    right_bits: np.ndarray  # (L,) pattern of a row that goes right everywhere
 
 
 def _pack_tree(nodes: dict[int, dict], scale: float) -> list[tuple[list, float, float]]:
-    """Leaves of one tree: (path [(feature, threshold, went_left, fraction)], value, cover)."""
+    """Leaves of one tree: (path [(split node, went_left, fraction)], value, cover)."""
     out = []
     stack = [(0, [])]
     while stack:
@@ -82,10 +86,9 @@ def _pack_tree(nodes: dict[int, dict], scale: float) -> list[tuple[list, float,
         if n["left"] < 0:
             out.append((path, n["prediction"] * scale, n["cover"]))
             continue
-        thr = n["threshold"]
         for child, left in ((n["left"], True), (n["right"], False)):
             frac = nodes[child]["cover"] / n["cover"] if n["cover"] > 0 else 0.0
-            stack.append((child, path + [(n["feature"], thr, left, frac)]))
+            stack.append((child, path + [(nid, left, frac)]))
     return out
 
 
@@ -106,33 +109,27 @@ def pack_trees(node_rows: list, tree_weights: list[float], depth: int) -> tuple[
         nodes = by_tree[tid]
         # MLlib's boosted classifier predicts log-odds of 2 · Σ weight · tree.
         leaves = _pack_tree(nodes, 2.0 * tree_weights[tid])
-        L, D = len(leaves), max(1, depth)
-        value = np.zeros(L)
-        zero = np.ones((L, D))
-        feat = np.full((L, D), -1, dtype=np.int64)
-        cf, ct, cl, cs = [], [], [], []
+        splits = {nid: i for i, nid in enumerate(n for n in nodes if nodes[n]["left"] >= 0)}
+        slots = [{f: i for i, f in enumerate(dict.fromkeys(nodes[nid]["feature"] for nid, _, _ in path))} for path, _, _ in leaves]
+        L, D = len(leaves), max(1, *map(len, slots))
+        value, zero = np.zeros(L), np.ones((L, D))
+        feat, slot = np.full((L, D), -1), np.full((L, depth), -1)
+        left_bits, right_bits = np.zeros((len(splits), L)), np.zeros(L)
         root_cover = nodes[0]["cover"]
-        expected = 0.0
         for li, (path, val, cover) in enumerate(leaves):
             value[li] = val
-            expected += val * (cover / root_cover if root_cover > 0 else 0.0)
-            slots: dict[int, int] = {}
-            for f, thr, left, frac in path:
-                if f not in slots:
-                    slots[f] = len(slots)
-                    feat[li, slots[f]] = f
-                s = slots[f]
+            expected_total += val * (cover / root_cover if root_cover > 0 else 0.0)
+            for k, (nid, left, frac) in enumerate(path):
+                f = nodes[nid]["feature"]
+                s = slot[li, k] = slots[li][f]
                 zero[li, s] *= frac
-                cf.append(f)
-                ct.append(thr)
-                cl.append(left)
-                cs.append(li * D + s)
-        order = np.argsort(np.array(cs, dtype=np.int64), kind="stable")
+                feat[li, s] = f
+                left_bits[splits[nid], li] = 2.0**k if left else -(2.0**k)
+                right_bits[li] += 0.0 if left else 2.0**k
         packed.append(PackedTree(
-            value, zero, feat, np.array(cf, dtype=np.int64)[order], np.array(ct)[order],
-            np.array(cl, dtype=bool)[order], np.array(cs, dtype=np.int64)[order], expected,
+            value, zero, feat, slot, np.array([nodes[n]["feature"] for n in splits], dtype=np.int64),
+            np.array([nodes[n]["threshold"] for n in splits]), left_bits, right_bits,
         ))
-        expected_total += expected
     return packed, expected_total
 
 
@@ -140,37 +137,60 @@ def _shapley_weights(d: int) -> np.ndarray:
     return np.array([factorial(k) * factorial(d - 1 - k) / factorial(d) for k in range(d)])
 
 
+def leaf_values(tree: PackedTree, leaf: np.ndarray, pattern: np.ndarray) -> np.ndarray:
+    """Shapley value of every slot (n × D) for n pairs of a leaf and a pattern there."""
+    zero = tree.zero[leaf]
+    one = np.ones_like(zero)
+    for k in range(tree.slot.shape[1]):
+        slot = tree.slot[leaf, k]
+        off = np.flatnonzero((slot >= 0) & (pattern >> k & 1 == 0))
+        one[off, slot[off]] = 0.0
+    n, D = zero.shape
+    weights = _shapley_weights(D)
+    out = np.empty((n, D))
+    for i in range(D):
+        coef = np.zeros((n, D))
+        coef[:, 0] = 1.0
+        for j in range(D):
+            if j != i:
+                shifted = np.concatenate([np.zeros((n, 1)), coef[:, :-1]], axis=1)
+                coef = coef * zero[:, j : j + 1] + shifted * one[:, j : j + 1]
+        out[:, i] = tree.value[leaf] * (one[:, i] - zero[:, i]) * (coef @ weights)
+    return out
+
+
+# Pairs of leaf and pattern that a lookup by position may cover, and numbers held at once while values are added up.
+LOOKUP_SIZE = 2**22
+CELLS = 2**20
+
+
+def _distinct(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys below ``size`` and the place of every key among them."""
+    if size > LOOKUP_SIZE:
+        found, place = np.unique(keys, return_inverse=True)
+        return found, place.reshape(keys.shape)
+    seen = np.zeros(size, dtype=bool)
+    seen[keys] = True
+    found = np.flatnonzero(seen)
+    place = np.zeros(size, dtype=np.int64)
+    place[found] = np.arange(found.size)
+    return found, place[keys]
+
+
 def tree_shap_batch(x: np.ndarray, trees: list[PackedTree], n_features: int) -> np.ndarray:
     """Path-dependent SHAP values (rows × features) of a batch for packed trees."""
-    b = x.shape[0]
-    phi = np.zeros((b, n_features))
-    for tr in trees:
-        L, D = tr.zero.shape
-        w = _shapley_weights(D)
-        one = np.ones((b, L * D))
-        if tr.cond_slot.size:
-            xv = x[:, tr.cond_feat]
-            sat = ((xv <= tr.cond_thr) == tr.cond_left).astype(np.float64)
-            starts = np.flatnonzero(np.r_[True, tr.cond_slot[1:] != tr.cond_slot[:-1]])
-            per_slot = np.minimum.reduceat(sat, starts, axis=1)
-            one[:, tr.cond_slot[starts]] = per_slot
-        one = one.reshape(b, L, D)
-        zero = np.broadcast_to(tr.zero, (b, L, D))
-        for i in range(D):
-            active = tr.feat[:, i] >= 0
-            if not active.any():
-                continue
-            coef = np.zeros((b, L, D))
-            coef[:, :, 0] = 1.0
-            for j in range(D):
-                if j == i:
-                    continue
-                shifted = np.concatenate([np.zeros((b, L, 1)), coef[:, :, :-1]], axis=2)
-                coef = coef * zero[:, :, j : j + 1] + shifted * one[:, :, j : j + 1]
-            s = (coef * w).sum(axis=2)
-            contrib = tr.value * (one[:, :, i] - zero[:, :, i]) * s
-            contrib[:, ~active] = 0.0
-            np.add.at(phi.T, tr.feat[active, i], contrib[:, active].T)
+    phi = np.zeros((x.shape[0], n_features))
+    for tree in trees:
+        (L, D), depth = tree.zero.shape, tree.slot.shape[1]
+        rows = max(1, CELLS // (L * D))
+        to_feature = (tree.feat.reshape(-1, 1) == np.arange(n_features)).astype(np.float64)
+        left = (x[:, tree.split_feat] <= tree.split_thr).astype(np.float64)
+        keys = (left @ tree.left_bits + tree.right_bits).astype(np.int64) + (np.arange(L) << depth)
+        found, place = _distinct(keys, L << depth)
+        values = leaf_values(tree, found >> depth, found & ((1 << depth) - 1))
+        for start in range(0, x.shape[0], rows):
+            part = slice(start, start + rows)
+            phi[part] += values[place[part]].reshape(-1, L * D) @ to_feature
     return phi
 
 

@@ -10,6 +10,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 
+from mercato.operators import explain
 from mercato.operators.explain import pack_trees, read_trees, tree_shap_batch
 
 
@@ -70,3 +71,35 @@ def test_tree_shap_additive_and_exact(spark):
     assert np.allclose(phi.sum(axis=1) + expected, margin, rtol=1e-6, atol=1e-9)
     for i in range(3):
         assert np.allclose(phi[i], _brute(rows, weights, x[i], 4), atol=1e-9)
+
+
+def _random_nodes(rng, depth, n_features):
+    """Node rows of one made-up tree, as a saved model lists them."""
+    rows = []
+
+    def grow(level, cover):
+        split = {"featureIndex": rng.randrange(n_features), "leftCategoriesOrThreshold": [rng.random()]}
+        node = {"id": len(rows), "prediction": rng.random(), "impurityStats": [cover], "leftChild": -1, "rightChild": -1, "split": split}
+        rows.append({"treeID": 0, "nodeData": node})
+        if level < depth:
+            share = rng.uniform(0.2, 0.8)
+            node["leftChild"], node["rightChild"] = grow(level + 1, cover * share), grow(level + 1, cover * (1 - share))
+        return node["id"]
+
+    grow(0, 100.0)
+    return rows
+
+
+def test_rows_with_equal_paths_share_their_values(monkeypatch):
+    rng = random.Random(3)
+    rows = _random_nodes(rng, 5, 4)
+    trees, _ = explain.pack_trees(rows, [1.0], 5)
+    x = np.array([[rng.random() for _ in range(4)] for _ in range(3)] * 200)
+    worked_out, leaf_values = [], explain.leaf_values
+    monkeypatch.setattr(explain, "leaf_values", lambda tree, leaf, pattern: worked_out.append(len(leaf)) or leaf_values(tree, leaf, pattern))
+    phi = explain.tree_shap_batch(x, trees, 4)
+    assert worked_out[0] <= 3 * 32, "at most one value per distinct row and leaf"
+    assert np.allclose(phi[:3], [_brute(rows, [1.0], row, 4) for row in x[:3]], atol=1e-9)
+    monkeypatch.setattr(explain, "LOOKUP_SIZE", 0)
+    monkeypatch.setattr(explain, "CELLS", 1)
+    assert np.allclose(explain.tree_shap_batch(x, trees, 4), phi, atol=1e-12)
