@@ -40,3 +40,11 @@ def test_times_ignore_the_session_zone(spark, zone):
         assert row["end"] == datetime.datetime(2017, 10, 15, 0, 30) and row["days"] == 12.5 / 24 and row["bad"] is None
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_pruning_aggregates_do_not_multiply_with_the_features(spark):
+    names = tuple(f"f{i}" for i in range(12))
+    rows = spark.range(30).selectExpr(*[f"double(id * {i + 1} % 7) as {n}" for i, n in enumerate(names)])
+    plans = [correlation_report(rows, some)._jdf.queryExecution().optimizedPlan().toString() for some in (names[:3], names)]
+    assert plans[0].count("covar_pop(") == plans[1].count("covar_pop(")
+    assert correlation_report(rows, names[:1]).first().asDict() == {"feature": "f0", "position": 1, "max_abs_r": None, "dropped": False}
