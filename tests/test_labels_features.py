@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from mercato.operators import features, labels
+from mercato.operators.matrices import lifetime_feature_matrix
 from tests.fixtures import story
 
 
@@ -57,3 +58,8 @@ def test_next_order_label_censoring(spark):
     # p1: o1 then o2 fourteen days later; o2 is the last order and the table ends 41.9 days later: censored.
     assert lab["o1"][1] == 0 and abs(lab["o1"][0] - 14.083333333) < 1e-6
     assert "o2" not in lab
+
+
+def test_training_matrix_is_read_back_and_not_joined_again(spark):
+    matrix = lifetime_feature_matrix(story(spark))
+    assert "Join" not in matrix.frame._jdf.queryExecution().optimizedPlan().toString()
