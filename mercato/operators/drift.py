@@ -21,6 +21,7 @@ from mercato.functions.ordering import prefix_sums
 from mercato.operators.labels import HORIZON_DAYS, TRAIN_CUTOFF
 from mercato.operators.models import RFM_FEATURES, churn_probability, fit_logistic, rfm_cohort
 from mercato.operators.orders import PURCHASE
+from mercato.session import output_dir, stored
 from mercato.sources.tables import Tables
 
 DRIFT_BINS = 10
@@ -110,5 +111,6 @@ def churn_score_drift(t: Tables, first: str = TRAIN_CUTOFF, bins: int = DRIFT_BI
             ts_lit(c).alias("cutoff"), F.lit(k).alias("months_after"), *RFM_FEATURES, "churn"
         )
         cohorts = part if cohorts is None else cohorts.unionByName(part)
-    scored = churn_probability(model, cohorts).select("cutoff", "months_after", "score", "churn")
+    # The statistics read the scores several times; written once, the cohorts are not joined again for each.
+    scored = stored(churn_probability(model, cohorts).select("cutoff", "months_after", "score", "churn"), output_dir(t.spark, "drift-scores"))
     return score_drift(scored, first, bins)

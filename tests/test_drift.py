@@ -4,6 +4,7 @@ import math
 import random
 from datetime import datetime
 
+from mercato.operators import drift
 from mercato.operators.drift import PSI_FLOOR, churn_score_drift, monthly_cutoffs, score_drift
 from mercato.operators.evaluation import roc_curve_auc
 from mercato.operators.labels import TEST_CUTOFF, TRAIN_CUTOFF, churn_labels_delivered
@@ -97,10 +98,16 @@ def test_monthly_cutoffs_step_by_calendar_month_while_labels_fit():
 
 def test_auc_at_test_cutoff_matches_roc_query(spark, sf001):
     t = load_tables(spark, sf001)
-    drift = {r["cutoff"].strftime("%Y-%m-%d %H:%M:%S"): r for r in churn_score_drift(t).collect()}
-    assert drift[TRAIN_CUTOFF]["psi"] == 0.0
+    by_cutoff = {r["cutoff"].strftime("%Y-%m-%d %H:%M:%S"): r for r in churn_score_drift(t).collect()}
+    assert by_cutoff[TRAIN_CUTOFF]["psi"] == 0.0
     labels = churn_labels_delivered(t, TEST_CUTOFF).select("customer_unique_id", "churn")
     labelled = logistic_churn(t).join(labels, "customer_unique_id")
     roc_auc = roc_curve_auc(labelled.selectExpr("score", "churn as label")).first()["auc"]
-    assert math.isclose(drift[TEST_CUTOFF]["auc"], roc_auc, rel_tol=1e-9)
-    assert drift[TEST_CUTOFF]["customers"] == labelled.count()
+    assert math.isclose(by_cutoff[TEST_CUTOFF]["auc"], roc_auc, rel_tol=1e-9)
+    assert by_cutoff[TEST_CUTOFF]["customers"] == labelled.count()
+
+
+def test_statistics_read_written_scores(spark, sf001, monkeypatch):
+    monkeypatch.setattr(drift, "score_drift", lambda scored, *_: scored)
+    scored = churn_score_drift(load_tables(spark, sf001))
+    assert "Join" not in scored._jdf.queryExecution().optimizedPlan().toString()
