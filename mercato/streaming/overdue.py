@@ -46,6 +46,17 @@ def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> Data
         return spark.createDataFrame([], schema)
 
 
+def with_customers(overdue: DataFrame, buyers: DataFrame) -> DataFrame:
+    """The overdue orders with their customers.
+
+    One batch has few overdue orders, so their buyers are picked out where the buyers are read. Otherwise every batch would
+    shuffle all buyers.
+    """
+    wanted = F.broadcast(overdue.select("customer_id"))
+    known = buyers.select("customer_id", "customer_unique_id").join(wanted, "customer_id", "left_semi")
+    return overdue.join(known, "customer_id", "left")
+
+
 def alert_batch(batch: DataFrame, batch_id: int, buyers: DataFrame, store: str) -> None:
     """Write the alerts that this batch of orders raises, the orders it leaves waiting, and the clock after it."""
     spark = batch.sparkSession
@@ -62,7 +73,7 @@ def alert_batch(batch: DataFrame, batch_id: int, buyers: DataFrame, store: str)
     if before:
         waiting = waiting.where((F.col("due") >= F.to_date(ts_lit(before))) & (F.col("promised") >= ts_lit(before)))
     overdue = found.where(due).unionByName(waiting.select(*found.columns))
-    alerts = overdue.join(buyers.select("customer_id", "customer_unique_id"), "customer_id", "left").select(
+    alerts = with_customers(overdue, buyers).select(
         "order_id", "customer_unique_id", "promised", "delivered", frac_days("delivered", "promised").alias("days_late")
     )
     alerts.write.mode("overwrite").parquet(f"{store}/alerts/batch_id={batch_id}")

@@ -64,3 +64,16 @@ def test_a_repeated_batch_raises_nothing_twice(spark, tmp_path, buyers):
         for _ in range(2):
             overdue.alert_batch(batch, number, buyers, str(tmp_path))
     assert sorted(r["order_id"] for r in overdue.alerts(spark, str(tmp_path)).collect()) == sorted(expected(orders))
+
+
+def test_buyers_are_picked_out_before_any_shuffle(spark, buyers):
+    overdue_orders = spark.createDataFrame([("o1", "c1"), ("o2", "c2"), ("o3", "unknown")], "order_id string, customer_id string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = overdue.with_customers(overdue_orders, buyers)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin [customer_id" in plan and "LeftSemi, BuildRight" in plan
+        assert {(r["order_id"], r["customer_unique_id"]) for r in found.collect()} == {("o1", "p1"), ("o2", "p2"), ("o3", None)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
