@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.columns import month_label, ratio
 from mercato.functions.ordering import exact_percentiles
-from mercato.operators.facts import item_fact, latest_review, order_fact, order_review_summary
+from mercato.operators.facts import item_fact, latest_review, order_fact, order_lines, order_review_summary
 from mercato.operators.geo import order_seller_distance
 from mercato.operators.orders import (
     DELIVERED,
@@ -17,6 +17,7 @@ from mercato.operators.orders import (
     calendar_delivery_columns,
     delivered_orders,
     exact_delivery_columns,
+    purchases,
 )
 from mercato.sources.tables import Tables
 
@@ -75,7 +76,7 @@ def delivery_kpis_calendar(t: Tables) -> DataFrame:
 
 def delivery_by_state(t: Tables, min_orders: int = STATE_MIN_ORDERS) -> DataFrame:
     """Per buyer state with more than ``min_orders`` delivered orders; ranked worst and best."""
-    e = _exact(t).join(t.buyers.select("customer_id", "customer_state"), on="customer_id", how="inner")
+    e = exact_delivery_columns(purchases(t))
     g = (
         e.groupBy("customer_state")
         .agg(
@@ -194,16 +195,13 @@ DIMENSIONS = ("state", "category", "seller")
 
 def late_units(t: Tables, dimension: str) -> DataFrame:
     """Calendar-late units of one dimension: (value, is_late, late_days) per unit."""
-    c = _calendar(t).select("order_id", "customer_id", "is_late", "late_days")
+    c = _calendar(t).select("order_id", "is_late", "late_days")
     if dimension == "state":
-        u = c.join(t.buyers.select("customer_id", F.col("customer_state").alias("value")), "customer_id", "inner")
+        u = calendar_delivery_columns(purchases(t)).withColumnRenamed("customer_state", "value")
     elif dimension == "category":
-        lines = t.items.select("order_id", "product_id").join(
-            t.products.select("product_id", F.col("product_category_name").alias("value")), "product_id", "inner"
-        )
-        u = c.join(lines, "order_id", "inner")
+        u = c.join(order_lines(t).select("order_id", F.col("product_category_name").alias("value")), "order_id", "inner")
     elif dimension == "seller":
-        pairs = t.items.select("order_id", F.col("seller_id").alias("value")).distinct()
+        pairs = order_lines(t).select("order_id", F.col("seller_id").alias("value")).distinct()
         u = c.join(pairs, "order_id", "inner")
     else:
         raise ValueError(f"unknown dimension {dimension!r}; use one of {DIMENSIONS}")
@@ -243,9 +241,7 @@ def late_rate_by_dimension(
 def delay_top_categories(t: Tables, top_n: int = TOP_N) -> DataFrame:
     """The categories with most delivered lines, re-ranked by exact late rate."""
     e = _exact(t).select("order_id", "is_late", "actual_days")
-    lines = t.items.select("order_id", "product_id").join(
-        t.products.select("product_id", F.col("product_category_name").alias("category")), "product_id", "inner"
-    ).where(F.col("category").isNotNull())
+    lines = order_lines(t).select("order_id", F.col("product_category_name").alias("category")).where(F.col("category").isNotNull())
     j = lines.join(e, on="order_id", how="inner")
     g = j.groupBy("category").agg(
         F.count(F.lit(1)).alias("lines"),

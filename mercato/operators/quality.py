@@ -13,6 +13,7 @@ from mercato.operators.orders import (
     PURCHASE,
     calendar_delivery_columns,
     delivered_orders,
+    purchases,
 )
 from mercato.sources.tables import SCHEMAS, Tables, check_columns
 
@@ -112,9 +113,7 @@ def write_dq_report(report: DataFrame, path: str) -> DataFrame:
 def audit_customers(t: Tables) -> DataFrame:
     """Persons in the customer summary against distinct persons of delivered orders with a buyer."""
     summary = customer_summary(t).agg(F.count(F.lit(1)).alias("summary_customers"))
-    src = delivered_orders(t).select("customer_id").join(
-        t.buyers.select("customer_id", "customer_unique_id"), "customer_id", "inner"
-    ).agg(F.countDistinct("customer_unique_id").alias("source_customers"))
+    src = purchases(t).agg(F.countDistinct("customer_unique_id").alias("source_customers"))
     j = _one(summary).join(_one(src), "_k")
     diff = F.col("summary_customers") - F.col("source_customers")
     return j.select("summary_customers", "source_customers", diff.alias("difference"), (diff == 0).alias("valid"))

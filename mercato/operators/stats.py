@@ -17,8 +17,8 @@ from mercato.functions.columns import calendar_days, money, pearson, ratio
 from mercato.functions.ordering import prefix_sums
 from mercato.functions.stats import normal_two_sided_p, normal_upper_twice, t_two_sided, t_two_sided_p
 from mercato.operators.delivery import reviewed_order_groups
-from mercato.operators.facts import latest_review, order_review_summary, payment_totals
-from mercato.operators.orders import DELIVERED_AT, ESTIMATE, PURCHASE, delivered_orders, exact_delivery_columns
+from mercato.operators.facts import latest_review, order_lines, payment_totals
+from mercato.operators.orders import DELIVERED_AT, ESTIMATE, PURCHASE, delivered_orders, exact_delivery_columns, purchases
 from mercato.operators.retention import cohort_retention, repeat_by_first_delivery
 from mercato.sources.tables import Tables
 
@@ -238,17 +238,13 @@ def partial_corr_rows(t: Tables) -> DataFrame:
     Controls are the purchase month, buyer state and the category of the
     order's first line (smallest item number, then product id).
     """
-    d = delivered_orders(t).select("order_id", "customer_id", PURCHASE, DELIVERED_AT, ESTIMATE)
-    b = t.buyers.select("customer_id", "customer_unique_id", "customer_state")
-    pay = payment_totals(t, clamp=True)
-    first_line = t.items.groupBy("order_id").agg(F.min(F.struct("order_item_id", "product_id")).alias("_f")).select(
-        "order_id", F.col("_f.product_id").alias("product_id")
-    )
-    cats = first_line.join(t.products.select("product_id", "product_category_name"), "product_id", "inner")
-    j = d.join(b, "customer_id", "inner").join(pay, "order_id", "left")
-    repeat = j.groupBy("customer_unique_id").agg((F.count(F.lit(1)) >= 2).alias("_rep"))
+    d = purchases(t).select("order_id", "customer_unique_id", "customer_state", PURCHASE, DELIVERED_AT, ESTIMATE)
+    first_line = F.min(F.struct("order_item_id", "product_id", "product_category_name"))
+    cats = order_lines(t).groupBy("order_id").agg(first_line["product_category_name"].alias("product_category_name"))
+    repeat = d.groupBy("customer_unique_id").agg((F.count(F.lit(1)) >= 2).alias("_rep"))
     rows = (
-        j.join(repeat, "customer_unique_id", "inner")
+        d.join(repeat, "customer_unique_id", "inner")
+        .join(payment_totals(t, clamp=True), "order_id", "left")
         .join(cats, "order_id", "inner")
         .join(t.reviews.select("order_id", "review_score"), "order_id", "inner")
     )

@@ -1,6 +1,9 @@
 """Tables kept in buckets of their join key are not shuffled again."""
 
-from mercato.operators.facts import order_fact
+from mercato.operators.facts import order_fact, order_lines
+from mercato.operators.retention import cohort_retention, repeat_by_first_delivery
+from mercato.operators.revenue import revenue_kpis_items
+from mercato.plans.jobs import laid_out
 from tests.compare import assert_same
 from tests.fixtures import story
 
@@ -26,3 +29,14 @@ def test_a_copy_leaves_no_name_in_the_catalog(spark):
     kept = story(spark).with_buckets(shop_orders="order_id")
     assert {x.name for x in spark.catalog.listTables()} == before
     assert kept.orders.count() == 5
+
+
+def test_insight_tables_are_not_shuffled_by_person_or_order(spark):
+    t = story(spark)
+    kept = laid_out(t)
+    for result in (cohort_retention, repeat_by_first_delivery):
+        by_person = [result(x)._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(customer_unique_id") for x in (t, kept)]
+        assert by_person[0] > 0 and by_person[1] == 0
+        assert_same(result(kept), result(t).toPandas())
+    assert shuffles(order_lines(kept).groupBy("order_id").count()) == 0
+    assert_same(revenue_kpis_items(kept), revenue_kpis_items(t).toPandas())
