@@ -17,7 +17,7 @@ from mercato.operators.features import PERSON
 from mercato.operators.labels import OBSERVATION_DAYS, TRAIN_CUTOFF
 from mercato.operators.matrices import kept_features, lifetime_feature_matrix, lifetime_features
 from mercato.operators.models import churn_probability, fit_logistic
-from mercato.operators.orders import PURCHASE, with_buyer
+from mercato.operators.orders import PURCHASE, bought_orders
 from mercato.session import stored
 from mercato.sources.tables import Tables
 
@@ -47,7 +47,7 @@ def score_customers(t: Tables, path: str, days: int = OBSERVATION_DAYS) -> DataF
     latest = t.orders.agg(F.max(PURCHASE).cast("string")).first()[0]
     if latest is None:
         return t.spark.createDataFrame([], f"{PERSON} string, last_order timestamp_ntz, score double, at_risk boolean, risk_rank long")
-    active = with_buyer(t.orders.where(F.col(PURCHASE) >= shift_days(ts_lit(latest), -days)).select("customer_id", PURCHASE), t)
+    active = bought_orders(t).where(F.col(PURCHASE) >= shift_days(ts_lit(latest), -days))
     people = active.groupBy(PERSON).agg(F.max(PURCHASE).alias("last_order"))
     rows = people.join(lifetime_features(t, latest, settings["payment_types"]), PERSON, "left").fillna(settings["fills"])
     scored = churn_probability(PipelineModel.load(f"{path}/model"), rows).withColumn("_falling", -F.col("score"))

@@ -1,6 +1,8 @@
 """Tables kept in buckets of their join key are not shuffled again."""
 
 from mercato.operators.facts import order_fact, order_lines
+from mercato.operators.labels import churn_labels_delivered
+from mercato.operators.matrices import by_person, lifetime_features
 from mercato.operators.retention import cohort_retention, repeat_by_first_delivery
 from mercato.operators.revenue import revenue_kpis_items
 from mercato.plans.jobs import laid_out
@@ -40,3 +42,14 @@ def test_insight_tables_are_not_shuffled_by_person_or_order(spark):
         assert_same(result(kept), result(t).toPandas())
     assert shuffles(order_lines(kept).groupBy("order_id").count()) == 0
     assert_same(revenue_kpis_items(kept), revenue_kpis_items(t).toPandas())
+
+
+def test_cohort_features_are_not_shuffled_once_orders_lie_by_person(spark):
+    t = story(spark)
+    kept = by_person(t)
+    cutoff = "2018-02-15 00:00:00"
+    for result in (lambda x: churn_labels_delivered(x, cutoff), lambda x: lifetime_features(x, cutoff, ["boleto", "gone"])):
+        by_key = [shuffles(result(x)) for x in (t, kept)]
+        assert by_key[1] < by_key[0]
+        assert_same(result(kept), result(t).toPandas())
+    assert shuffles(churn_labels_delivered(kept, cutoff)) == 0
