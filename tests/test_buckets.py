@@ -1,6 +1,7 @@
 """Tables kept in buckets of their join key are not shuffled again."""
 
 from mercato.operators.facts import order_fact, order_lines
+from mercato.operators.features import order_history_features
 from mercato.operators.labels import churn_labels_delivered
 from mercato.operators.matrices import by_person, lifetime_features
 from mercato.operators.retention import cohort_retention, repeat_by_first_delivery
@@ -53,3 +54,10 @@ def test_cohort_features_are_not_shuffled_once_orders_lie_by_person(spark):
         assert by_key[1] < by_key[0]
         assert_same(result(kept), result(t).toPandas())
     assert shuffles(churn_labels_delivered(kept, cutoff)) == 0
+
+
+def test_order_history_needs_no_join_to_payments_and_reviews_once_orders_are_measured(spark):
+    t = story(spark)
+    kept = by_person(t)
+    assert shuffles(order_history_features(kept)) < shuffles(order_history_features(t))
+    assert_same(order_history_features(kept), order_history_features(t).toPandas())
